@@ -146,7 +146,7 @@ def purchase_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("amount", text.money(_entry("amount"))))
     return (buys.groupBy(F.col("event_day").alias("day"), "currency")
             .agg(F.count("*").alias("purchases"), F.count("amount").alias("valid_amounts"),
-                 F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(18,2)").alias("revenue"))
+                 F.sum("amount").cast("decimal(18,2)").alias("revenue"))
             .withColumn("invalid_amounts", F.col("purchases") - F.col("valid_amounts")))
 
 
