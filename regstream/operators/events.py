@@ -37,7 +37,14 @@ def load_user_events(raw: DataFrame, existing: DataFrame | None = None) -> DataF
     shaped = shape_events(raw)
     if existing is not None:
         shaped = existing.select(*shaped.columns).unionByName(shaped)
-    return upsert_by_key(shaped, key=["event_id"], version=["created_at"])
+    ranked = shaped.withColumn("_payload", F.to_json(F.map_entries("event_data")))
+    latest = upsert_by_key(ranked, key=["event_id"], version=EVENT_VERSION)
+    return latest.drop("_payload")
+
+
+# Latest delivery first; copies written at the same instant with different
+# content are ranked by event time, user, type and payload, so reruns agree.
+EVENT_VERSION = ["created_at", "timestamp", "user_id", "event_type", "_payload"]
 
 
 def timed_user_events(events: DataFrame) -> DataFrame:
