@@ -97,11 +97,16 @@ def add_completeness(df: DataFrame) -> DataFrame:
 
 
 def with_freshness(checked: DataFrame) -> DataFrame:
-    """Latency from registration to send, in ms, and the SLA and lateness flags."""
-    lat = timefmt.millis_between(F.col("timestamp"), F.col("reg_ts"))
-    return checked.withColumn("latency_ms", lat).withColumns({
-        "within_sla": F.col("latency_ms") <= FRESHNESS_SLA_MS,
-        "late_48h": F.col("latency_ms") > LATE_MS,
+    """Latency from registration to send, and the SLA and lateness flags.
+
+    The flags compare the exact microsecond latency; ``latency_ms`` is that
+    latency in whole milliseconds, truncated toward zero.
+    """
+    lat_us = F.unix_micros("timestamp") - F.unix_micros("reg_ts")
+    return checked.withColumn("latency_us", lat_us).withColumns({
+        "latency_ms": F.expr("latency_us div 1000"),
+        "within_sla": F.col("latency_us") <= FRESHNESS_SLA_MS * 1000,
+        "late_48h": F.col("latency_us") > LATE_MS * 1000,
     })
 
 
