@@ -8,7 +8,7 @@ results are combined per user.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regstream.functions import timefmt
@@ -47,6 +47,25 @@ def load_user_events(raw: DataFrame, existing: DataFrame | None = None) -> DataF
 EVENT_VERSION = ["created_at", "timestamp", "user_id", "event_type", "_payload"]
 
 
+def event_rows(raw: DataFrame, **payload: Column) -> DataFrame:
+    """Event-table rows narrowed to what a job reads, without building the whole table.
+
+    Returns ``event_id, user_id, event_type, timestamp, created_at, event_day``
+    plus one column per ``payload`` expression (for example
+    ``page=try_element_at(col('event_data'), lit('page'))``), computed before
+    the upsert so the payload map itself is never shuffled.  The winning
+    delivery is chosen as in ``load_user_events``: latest ``created_at``, then
+    event time, user and type, then the extracted values.
+    """
+    shaped = raw.select(
+        "event_id", "user_id", F.lower(F.trim("event_type")).alias("event_type"), "timestamp",
+        "created_at", *[expr.alias(name) for name, expr in payload.items()])
+    version = ["created_at", "timestamp", "user_id", "event_type", *payload]
+    latest = upsert_by_key(shaped, key=["event_id"], version=version)
+    return latest.withColumn(
+        "event_day", timefmt.utc_day(timefmt.millis_to_ts(F.col("timestamp"))))
+
+
 def timed_user_events(events: DataFrame) -> DataFrame:
     """Events with a user and a time, with ``ts`` as a timestamp."""
     return (events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())

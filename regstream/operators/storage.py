@@ -22,12 +22,17 @@ def upsert_by_key(df: DataFrame, key: list[str] = MESSAGE_KEY,
                   version: list[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``version`` (default ``created_at``).
 
-    Written as a hash aggregate with ``max_by``: each task keeps only the latest
-    row per key before the shuffle, so redelivered or rewritten rows never travel
-    and a hot key costs one row per task.  Rows equal in key and version must be
-    identical (exact copies), which makes the choice deterministic.
+    Rows equal in key and version must be identical (exact copies).  With a
+    single version column the plan is hash-based end to end: the latest
+    version per key is a hash aggregate over the key and version columns only
+    (map-side combined, so redeliveries never travel twice), it is hash-joined
+    back to the rows, and exact copies are dropped by a hash distinct that
+    reuses the join's partitioning.  No full-row sort is needed.  With several
+    version columns (tie-breakers) a single ``max_by`` aggregate is used.
     """
     version = version or ["created_at"]
+    if len(version) == 1:
+        return _latest_by_hash(df, key, version[0])
     cols = [c for c in df.columns if c not in key]
     order = F.struct(*[F.col(v) for v in version])
     latest = (df.groupBy(*key)
@@ -35,6 +40,15 @@ def upsert_by_key(df: DataFrame, key: list[str] = MESSAGE_KEY,
     return latest.select(*key, "_row.*").select(*df.columns)
 
 
+def _latest_by_hash(df: DataFrame, key: list[str], version: str) -> DataFrame:
+    latest = df.groupBy(*key).agg(F.max(version).alias("_latest"))
+    # ">=" against the maximum means "equal", but it keeps the version out of
+    # the join keys, so the aggregate's partitioning by key is reused.
+    rows = df.join(latest.hint("shuffle_hash"), on=key, how="inner") \
+             .where(F.col(version) >= F.col("_latest")).drop("_latest")
+    return rows.select(*df.columns).distinct()
+
+
 def expire_by_ttl(df: DataFrame, as_of: dt.datetime, ttl_seconds: int = 86_400,
                   ts: str = "created_at", hide_future: bool = False) -> DataFrame:
     """Keep rows whose lifetime has not ended at ``as_of``: ``ts + ttl > as_of``.
@@ -59,8 +73,8 @@ def latest_rows_where(stored: DataFrame, predicate: Column, key: list[str] = MES
     """
     latest = stored.groupBy(*key).agg(F.max(version).alias("_latest"))
     cand = stored.where(predicate)
-    joined = cand.join(latest, on=key, how="inner").where(F.col(version) == F.col("_latest"))
-    return joined.drop("_latest").dropDuplicates(key).select(*stored.columns)
+    joined = cand.join(latest, on=key, how="inner").where(F.col(version) >= F.col("_latest"))
+    return joined.drop("_latest").select(*stored.columns).distinct()
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str] = DAY_PARTS,

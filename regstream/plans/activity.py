@@ -16,13 +16,14 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_events")
 
 
-def event_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documented event table, computed from the raw events (not written)."""
-    return ev.load_user_events(raw_events(spark, data_dir))
+def event_table(spark: SparkSession, data_dir: str, *payload_keys: str) -> DataFrame:
+    """Event-table rows computed from the raw events, with only the payload entries asked for.
 
-
-def _entry(key: str):
-    return F.try_element_at(F.col("event_data"), F.lit(key))
+    Each key in ``payload_keys`` becomes a column of that name holding the
+    entry of ``event_data`` (null when absent); the map itself is not carried.
+    """
+    entries = {k: F.try_element_at(F.col("event_data"), F.lit(k)) for k in payload_keys}
+    return ev.event_rows(raw_events(spark, data_dir), **entries)
 
 
 def load_user_events(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -74,11 +75,21 @@ def session_stats_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.session_stats(ev.sessionize(event_table(spark, data_dir)))
 
 
-def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return event_table(spark, data_dir).where(F.col("timestamp").isNotNull()) \
+def _timed(spark: SparkSession, data_dir: str, *payload_keys: str) -> DataFrame:
+    return event_table(spark, data_dir, *payload_keys).where(F.col("timestamp").isNotNull()) \
         .withColumn("ts", timefmt.millis_to_ts(F.col("timestamp")))
 
 
+def _narrow_timed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-table rows with a user and a time, narrowed to the columns the funnels use.
+
+    Every branch of a job that reads this projection shares one plan subtree,
+    so Spark computes the event-table upsert once and reuses its shuffle.
+    """
+    return ev.timed_user_events(event_table(spark, data_dir)) \
+        .select("user_id", "event_type", "ts", "event_day")
+
+
 def activity_trend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily events and users per type, with the change from the previous calendar day."""
     use_utc(spark)
@@ -114,9 +125,9 @@ def daily_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_pages_daily(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most viewed pages per day."""
     use_utc(spark)
-    views = (_timed(spark, data_dir)
-             .where((F.col("event_type") == "page_view") & _entry("page").isNotNull())
-             .groupBy(F.col("event_day").alias("day"), _entry("page").alias("page"))
+    views = (_timed(spark, data_dir, "page")
+             .where((F.col("event_type") == "page_view") & F.col("page").isNotNull())
+             .groupBy(F.col("event_day").alias("day"), "page")
              .agg(F.count("*").alias("views")))
     w = Window.partitionBy("day").orderBy(F.desc("views"), "page")
     return (views.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -126,8 +137,8 @@ def top_pages_daily(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
 def top_search_queries(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most frequent search queries, ignoring case and surrounding blanks."""
     use_utc(spark)
-    q = F.lower(F.trim(_entry("query")))
-    searches = (event_table(spark, data_dir)
+    q = F.lower(F.trim(F.col("query")))
+    searches = (event_table(spark, data_dir, "query")
                 .where((F.col("event_type") == "search"))
                 .withColumn("query", q).where(F.col("query").isNotNull() & (F.col("query") != ""))
                 .groupBy("query")
@@ -141,9 +152,9 @@ def top_search_queries(spark: SparkSession, data_dir: str, n: int = 20) -> DataF
 def purchase_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily purchases and revenue per currency from the text amounts in payloads."""
     use_utc(spark)
-    buys = (_timed(spark, data_dir).where(F.col("event_type") == "purchase")
-            .withColumn("currency", text.norm_code(_entry("currency")))
-            .withColumn("amount", text.money(_entry("amount"))))
+    buys = (_timed(spark, data_dir, "currency", "amount").where(F.col("event_type") == "purchase")
+            .withColumn("currency", text.norm_code(F.col("currency")))
+            .withColumn("amount", text.money(F.col("amount"))))
     return (buys.groupBy(F.col("event_day").alias("day"), "currency")
             .agg(F.count("*").alias("purchases"), F.count("amount").alias("valid_amounts"),
                  F.sum("amount").cast("decimal(18,2)").alias("revenue"))
@@ -157,7 +168,7 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     previous step, so no user's full history is gathered in one place.
     """
     use_utc(spark)
-    timed = ev.timed_user_events(event_table(spark, data_dir))
+    timed = _narrow_timed(spark, data_dir)
     viewed = (timed.where(F.col("event_type") == "page_view")
               .groupBy("user_id").agg(F.min("ts").alias("t1")))
     carted = (timed.where(F.col("event_type") == "add_to_cart").join(viewed, "user_id")
@@ -182,7 +193,7 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def signup_cohort_retention(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """For each day's new sign-ups, how many were active again on each of the next days."""
     use_utc(spark)
-    timed = ev.timed_user_events(event_table(spark, data_dir))
+    timed = _narrow_timed(spark, data_dir)
     active = timed.select("user_id", F.col("event_day").alias("day")).distinct()
     cohort = (timed.where(F.col("event_type") == "signup")
               .groupBy("user_id").agg(F.min("event_day").alias("cohort_day")))

@@ -14,7 +14,9 @@ def test_event_stream_matches_event_table_and_restart_adds_nothing(spark, sf001)
     out = run_folder(spark, "events-stream")
     streamed = es.ingest_user_events_stream(spark, sf001, out_dir=out)
     cols = ["event_id", "user_id", "event_type", "event_data", "timestamp", "event_day"]
-    batch = activity.event_table(spark, sf001).select(*cols)
+    from regstream.operators.events import load_user_events
+
+    batch = load_user_events(activity.raw_events(spark, sf001)).select(*cols)
     s = streamed.select(*cols).withColumn("event_data", F.to_json("event_data"))
     b = batch.withColumn("event_data", F.to_json("event_data"))
     assert streamed.count() == batch.count()
