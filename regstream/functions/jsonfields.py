@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from regstream.schemas import RECORD_FIELDS, record_schema
 
@@ -25,6 +25,15 @@ def parse_record(text: Column, fields: list[str] = RECORD_FIELDS) -> Column:
     return F.from_json(text, record_schema(fields))
 
 
+def parse_record_checked(text: Column, fields: list[str] = RECORD_FIELDS) -> Column:
+    """Like ``parse_record`` plus ``_corrupt_record``, filled when the text is not one JSON object.
+
+    The struct itself is null for null or empty text.
+    """
+    schema = StructType(record_schema(fields).fields + [StructField("_corrupt_record", StringType())])
+    return F.from_json(text, schema, {"columnNameOfCorruptRecord": "_corrupt_record"})
+
+
 def object_keys(text: Column) -> Column:
     """Top-level keys of a JSON object; null when the text is not a parseable object."""
     return F.json_object_keys(text)

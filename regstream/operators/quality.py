@@ -25,31 +25,34 @@ LATE_MS = 48 * 3600 * 1000
 
 
 def with_message_checks(messages: DataFrame) -> DataFrame:
-    """Parse each message once and attach every registration flag.
+    """Parse each message once per need and attach every registration flag.
 
     Output: identity, timestamp, raw text ``value``, the 11 parsed fields, and
     ``unparseable``, ``missing_fields``, ``wrong_type_fields``,
     ``null_fields``, format flags (``email_ok`` ...), range flags
     (``gender_ok`` ...), ``reg_ts`` (parsed registered_date) and ``incomplete``.
+
+    Two parses at most: the string parse (with a corrupt-record column that
+    marks text that is not one JSON object) and a variant-typed parse that
+    tells absent keys (null), JSON nulls ('VOID') and non-string values apart.
+    Jobs that select only format or range flags never run the second one.
     """
     txt = jsonfields.message_text(F.col("value"))
     base = messages.select(*MESSAGE_KEY, "timestamp", txt.alias("value"))
-    types = jsonfields.value_types(F.col("value"))
     parsed = base.select(
         "*",
-        jsonfields.parse_record(F.col("value")).alias("r"),
-        jsonfields.object_keys(F.col("value")).alias("_keys"),
-        types.alias("_types"),
-    ).select(*base.columns, *[F.col("r")[f].alias(f) for f in RECORD_FIELDS], "_keys", "_types")
-    unparseable = F.col("_keys").isNull()
-    required = F.array(*[F.lit(f) for f in RECORD_FIELDS])
+        jsonfields.parse_record_checked(F.col("value")).alias("r"),
+        jsonfields.value_types(F.col("value")).alias("_types"),
+    )
+    unparseable = F.col("r").isNull() | F.col("r._corrupt_record").isNotNull()
+    types = F.col("_types")
+    missing = F.array_sort(F.array_compact(F.array(*[F.when(types[f].isNull(), F.lit(f)) for f in RECORD_FIELDS])))
     return parsed.select(
-        *base.columns, *RECORD_FIELDS,
+        *base.columns, *[F.col("r")[f].alias(f) for f in RECORD_FIELDS],
         unparseable.alias("unparseable"),
-        F.when(~unparseable, F.array_sort(F.array_except(required, F.col("_keys"))))
-         .alias("missing_fields"),
-        F.when(~unparseable, jsonfields.wrong_type_fields(F.col("_types"))).alias("wrong_type_fields"),
-        F.when(~unparseable, jsonfields.null_valued_fields(F.col("_types"))).alias("null_fields"),
+        F.when(~unparseable, missing).alias("missing_fields"),
+        F.when(~unparseable, jsonfields.wrong_type_fields(types)).alias("wrong_type_fields"),
+        F.when(~unparseable, jsonfields.null_valued_fields(types)).alias("null_fields"),
     ).transform(add_format_flags).transform(add_range_flags).transform(add_completeness)
 
 
