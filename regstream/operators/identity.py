@@ -12,28 +12,42 @@ def connected_components(edges: DataFrame, node: str = "id", key: str = "key",
 
     ``edges`` holds (node, key) pairs; nodes without keys must appear with a null
     key.  Each node's label is the smallest node in its component, found by
-    alternating min-label propagation node -> key -> node.  Pairs of nodes are
-    never materialised, so a key shared by a third of all nodes costs one
-    aggregate row, not a quadratic blow-up.  Labels are checkpointed every round
-    (to the session's checkpoint folder) to keep the plan short; rounds stop
-    when no label changes.
+    min-label propagation node -> key -> node, plus pointer jumping (a node
+    takes its label's label), which halves the length of label chains every
+    round.  Pairs of nodes are never materialised, so a key shared by a third
+    of all nodes costs one aggregate row per task, not a quadratic blow-up.
+    The edge list and each round's labels are checkpointed (to the session's
+    checkpoint folder), the labels with a changed flag; rounds stop when no
+    label changes.
     """
-    pairs = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
+    # The edge list is read by every round: materialise it once instead of
+    # recomputing it (and whatever parsing produced it) per round.
+    pairs = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint()
     links = pairs.where(F.col("k").isNotNull())
-    labels = pairs.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
+    nodes = pairs.select("n").distinct()
+    labels = _hop(nodes.withColumn("label", F.col("n")), links).checkpoint()
     for _ in range(max_rounds):
-        key_label = links.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        node_label = links.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("nl"))
-        updated = (labels.join(node_label, "n", "left")
-                   .select("n", F.least("label", F.coalesce("nl", "label")).alias("label"))
+        hopped = _hop(labels.select("n", "label"), links)
+        jumped = (hopped.join(hopped.select(F.col("n").alias("label"), F.col("label").alias("_up")),
+                              "label", "left")
+                  .select("n", F.least("label", F.coalesce("_up", "label")).alias("label")))
+        updated = (jumped.join(labels.select("n", F.col("label").alias("_old")), "n")
+                   .select("n", "label", (F.col("label") != F.col("_old")).alias("changed"))
                    .checkpoint())
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "n") \
-                         .where(F.col("label") != F.col("old")).limit(1).count()
         labels = updated
-        if changed == 0:
+        if updated.where("changed").limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    labels = labels.select("n", "label")
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     return labels.join(sizes, "label").select(F.col("n").alias(node),
                                               F.col("label").alias("group_id"), "group_size")
+
+
+def _hop(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """One propagation step: each node takes the smallest label among nodes sharing a key."""
+    key_label = links.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
+    node_label = links.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("nl"))
+    return (labels.join(node_label, "n", "left")
+            .select("n", F.least("label", F.coalesce("nl", "label")).alias("label")))

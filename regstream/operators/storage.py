@@ -120,9 +120,11 @@ def merge(current: DataFrame, new_rows: DataFrame, out_path: str,
 
     The previous table stays readable until the new folder is complete (Spark
     writes ``_SUCCESS`` last); merging the same rows again changes nothing.
+    The merged rows are range-partitioned by day and write time before the
+    write, so each task writes about one file instead of one per day.
     """
     combined = current.select(*STORED_COLUMNS).unionByName(new_rows.select(*STORED_COLUMNS))
-    write_partitioned(upsert_by_key(combined, key), out_path)
+    write_partitioned(upsert_by_key(combined, key), out_path, sort_by=["created_at"])
 
 
 def ensure_table(spark: SparkSession, name: str, path: str, schema=STORED_USERS,

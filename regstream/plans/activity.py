@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from regstream.functions import text, timefmt
 from regstream.operators import events as ev
 from regstream.operators import sketches
+from regstream.operators.storage import write_partitioned
 from regstream.session import run_folder, use_utc
 from regstream.sources.tables import read_table
 
@@ -38,7 +39,9 @@ def load_user_events(spark: SparkSession, data_dir: str, out_path: str | None =
     existing = spark.read.parquet(previous) if previous else None
     table = ev.load_user_events(raw_events(spark, data_dir), existing=existing)
     target = f"{base}/v{_version_no(previous) + 1:06d}"
-    table.write.mode("errorifexists").partitionBy("event_day").parquet(target)
+    # Clustered by day, user and time: about one file per task, and per-user
+    # reads of a day prune row groups by their min/max statistics.
+    write_partitioned(table, target, ["event_day"], sort_by=["user_id", "timestamp"])
     return spark.read.schema(table.schema).parquet(target).select(*table.columns)
 
 
