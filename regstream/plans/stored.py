@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from regstream.functions import text
 from regstream.operators import registrations as reg
 from regstream.operators import storage
+from regstream.operators.ordering import positions
 from regstream.plans.messages import topic_messages
 from regstream.schemas import MESSAGE_KEY, STORED_COLUMNS
 from regstream.session import run_folder, use_utc
@@ -84,14 +85,14 @@ def read_day_partition(spark: SparkSession, data_dir: str, year: str = "2024", m
     """One day's registrations in write-time order with their position.
 
     Only the day's partition is read in full; the rest of the table contributes
-    just its keys and write times, to drop rows rewritten later.
+    just its keys and write times, to drop rows rewritten later.  Positions are
+    computed by a distributed positional index, not a window over the day.
     """
     use_utc(spark)
     rows = storage.latest_rows_where(stored(spark, data_dir), _day_predicate(year, month, day))
-    w = Window.partitionBy("year", "month", "day").orderBy("created_at", "partition", "offset")
-    return rows.select(F.row_number().over(w).cast("bigint").alias("position"), "created_at",
-                       "topic", "partition", "offset", "first_name", "last_name", "gender",
-                       "email", "registered_date")
+    numbered = positions(rows, ["created_at", "partition", "offset"])
+    return numbered.select("position", "created_at", "topic", "partition", "offset", "first_name",
+                           "last_name", "gender", "email", "registered_date")
 
 
 def latest_in_day(spark: SparkSession, data_dir: str, year: str = "2024", month: str = "05",
