@@ -216,13 +216,13 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str, days: int = 30)
 def heavy_users_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most active users with their share of all events."""
     use_utc(spark)
-    table = event_table(spark, data_dir)
-    per_user = (table.where(F.col("user_id").isNotNull()).groupBy("user_id")
+    # Anonymous events form the null group: they count in the total, not the ranking.
+    per_user = (event_table(spark, data_dir).groupBy("user_id")
                 .agg(F.count("*").alias("events"),
                      F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")))
     order = [F.desc("events"), F.asc("user_id")]
-    top = per_user.orderBy(*order).limit(k)
-    total = table.select(F.count("*")).scalar()
+    top = per_user.where(F.col("user_id").isNotNull()).orderBy(*order).limit(k)
+    total = per_user.select(F.sum("events")).scalar()
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "user_id", "events", (F.col("events") / total).alias("share"),
                       timefmt.millis_to_ts(F.col("_first")).alias("first_seen"),

@@ -51,7 +51,7 @@ def email_domain_share(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = unique_records(parsed_messages(spark, data_dir))
     counts = recs.groupBy(text.email_domain(F.col("email")).alias("domain")) \
                  .agg(F.count("*").alias("registrations"))
-    total = recs.select(F.count("*")).scalar()
+    total = counts.select(F.sum("registrations")).scalar()
     return counts.withColumn("share", F.col("registrations") / total)
 
 

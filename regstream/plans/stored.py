@@ -134,7 +134,7 @@ def user_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = users.groupBy(text.norm_gender(F.col("gender")).alias("gender"),
                            text.city_of(F.col("address")).alias("city")) \
                   .agg(F.count("*").alias("users"))
-    total = users.select(F.count("*")).scalar()
+    total = counts.select(F.sum("users")).scalar()
     return counts.withColumn("share", F.col("users") / total)
 
 
