@@ -123,19 +123,23 @@ def quarantine_invalid_registrations(spark: SparkSession, data_dir: str,
 def check_event_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ingest day: raw events with unknown types, no time or user, bad amounts, repeats.
 
-    A repeat is a row whose event_id appeared in an earlier row by created_at;
-    per event_id that is every row but the first.
+    A repeat is a row whose event_id appeared in an earlier row by created_at:
+    every row but the first of each event_id.  Per day that is the day's rows
+    minus the event_ids whose first row falls on that day, so both parts are
+    plain hash aggregates and no event_id's rows need sorting.
     """
     use_utc(spark)
-    raw = q.with_event_checks(read_table(spark, data_dir, "user_events"))
-    from pyspark.sql import Window
-
-    first = Window.partitionBy("event_id").orderBy("created_at")
-    flagged = raw.withColumn("repeated", F.row_number().over(first) > 1)
-    return (flagged.groupBy(timefmt.utc_day(F.col("created_at")).alias("day"))
-            .agg(F.count("*").alias("events"),
-                 F.count_if("unknown_type").alias("unknown_type"),
-                 F.count_if("null_timestamp").alias("null_timestamp"),
-                 F.count_if("null_user").alias("null_user"),
-                 F.count_if("bad_amount").alias("bad_amount"),
-                 F.count_if("repeated").alias("repeated_event_id")))
+    raw = read_table(spark, data_dir, "user_events")
+    flagged = q.with_event_checks(raw)
+    per_day = (flagged.groupBy(timefmt.utc_day(F.col("created_at")).alias("day"))
+               .agg(F.count("*").alias("events"),
+                    F.count_if("unknown_type").alias("unknown_type"),
+                    F.count_if("null_timestamp").alias("null_timestamp"),
+                    F.count_if("null_user").alias("null_user"),
+                    F.count_if("bad_amount").alias("bad_amount")))
+    firsts = (raw.groupBy("event_id").agg(F.min("created_at").alias("first"))
+              .groupBy(timefmt.utc_day(F.col("first")).alias("day"))
+              .agg(F.count("*").alias("_firsts")))
+    return (per_day.join(firsts, "day", "left")
+            .withColumn("repeated_event_id", F.col("events") - F.coalesce("_firsts", F.lit(0)))
+            .drop("_firsts"))
