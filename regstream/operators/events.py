@@ -124,3 +124,32 @@ def session_stats(sessions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
             .agg(F.count("*").alias("sessions"), F.sum("event_count").alias("events"),
                  F.sum("_len").alias("total_seconds"), F.avg("_len").alias("avg_seconds"),
                  F.max("event_count").alias("max_events")))
+
+
+def activity_trend(events: DataFrame, ts: str, unit: str = "day", dims: list[str] | None = None) -> DataFrame:
+    """Counts per time bucket and dimensions, with the change from the previous bucket.
+
+    ``unit`` is any ``date_trunc`` unit.  The previous bucket is the calendar
+    bucket just before (not the previous non-empty one), found by a join on the
+    shifted bucket, so no window spans a whole dimension value.
+    """
+    dims = list(dims or [])
+    counts = (events.groupBy(F.date_trunc(unit, F.col(ts)).alias("bucket"), *dims)
+              .agg(F.count("*").alias("events")))
+    step = F.expr(f"INTERVAL 1 {unit.upper()}")
+    prev = counts.select((F.col("bucket") + step).alias("bucket"), *dims,
+                         F.col("events").alias("_prev"))
+    return (counts.join(prev, ["bucket", *dims], "left")
+            .withColumn("change", F.col("events") - F.col("_prev")).drop("_prev"))
+
+
+def dedup_events(events: DataFrame, key: str = "event_id", order: str = "created_at") -> DataFrame:
+    """Duplicate report per row: how many rows share its key and whether it is the first by ``order``.
+
+    Adds ``copies`` and ``is_first``; keeping ``is_first`` rows removes the
+    duplicates.  For streams use ``dropDuplicatesWithinWatermark`` instead.
+    """
+    w = Window.partitionBy(key)
+    first = Window.partitionBy(key).orderBy(order)
+    return (events.withColumn("copies", F.count("*").over(w))
+            .withColumn("is_first", F.row_number().over(first) == 1))

@@ -150,3 +150,33 @@ def create_table_as(df: DataFrame, name: str, path: str, replace: bool = False)
     mode = "overwrite" if replace else "errorifexists"
     df.write.format("parquet").mode(mode).option("path", path).saveAsTable(name)
     return df.sparkSession.table(name)
+
+
+def scan_live_table(spark: SparkSession, path: str, as_of: dt.datetime | None = None,
+                    ttl_seconds: int = 86_400, view: str | None = None) -> DataFrame:
+    """The stored table as queries should see it: latest row per message, still alive.
+
+    With ``as_of`` rows whose lifetime has ended (or that were written later)
+    are hidden; ``view`` registers the result for SQL.
+    """
+    live = upsert_by_key(read_stored(spark, path))
+    if as_of is not None:
+        live = expire_by_ttl(live, as_of, ttl_seconds, hide_future=True)
+    if view:
+        live.createOrReplaceTempView(view)
+    return live
+
+
+def read_day(stored: DataFrame, year: str, month: str, day: str, n: int | None = None,
+             latest_first: bool = False) -> DataFrame:
+    """One day partition in write-time order, optionally only its first (or latest) ``n`` rows.
+
+    The day predicate is on the partition columns, so a day-partitioned table
+    reads only that day's folder.
+    """
+    rows = stored.where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day))
+    order = [F.col("created_at"), F.col("partition"), F.col("offset")]
+    if latest_first:
+        order = [c.desc() for c in order]
+    rows = rows.orderBy(*order)
+    return rows.limit(n) if n is not None else rows

@@ -120,7 +120,15 @@ API_BODY = StructType([
     StructField("_corrupt_record", _S),
 ])
 
-# The typed profile a response flattens to.
+# The typed profile a response flattens to, as a message parse schema.
+TYPED_PROFILE = StructType([
+    StructField("first_name", StringType()), StructField("last_name", StringType()),
+    StructField("gender", StringType()), StructField("email", StringType()),
+    StructField("dob", TimestampType()), StructField("age", IntegerType()),
+    StructField("phone", StringType()), StructField("cell", StringType()),
+    StructField("nationality", StringType()), StructField("picture", StringType()),
+    StructField("address", StringType()), StructField("postcode", StringType()),
+])
 TYPED_PROFILE_COLUMNS = [
     "first_name", "last_name", "gender", "email", "dob", "age", "phone", "cell",
     "nationality", "picture", "address", "postcode",

@@ -31,12 +31,33 @@ def start_ingest(messages: DataFrame, table_path: str, checkpoint: str,
     (for example a Cassandra connector) are chosen by ``fmt`` and options.
     """
     rows = reg.to_stored_rows(messages, clock=clock)
+    path = table_path if fmt in ("parquet", "orc", "json", "csv") else None
+    return write_table_stream(rows, path, checkpoint, fmt, bounded=bounded, **sink_options)
+
+
+def write_table_stream(rows: DataFrame, table_path: str | None, checkpoint: str, fmt: str = "parquet",
+                       partition_by: list[str] = DAY_PARTS, bounded: bool = True, **options: str):
+    """Append each micro-batch of ``rows`` to a table, keeping progress in ``checkpoint``.
+
+    Default append mode and trigger; a bounded run stops after everything
+    available.  ``fmt`` and options pass through to other sinks (for example
+    a Cassandra connector with its keyspace, table and ttl options).
+    """
     writer = (rows.writeStream.format(fmt).outputMode("append")
-              .option("checkpointLocation", checkpoint).options(**sink_options))
-    if fmt in ("parquet", "orc", "json", "csv"):
-        writer = writer.partitionBy(*DAY_PARTS)
-        return run(writer, table_path, bounded)
-    return run(writer, None, bounded)
+              .option("checkpointLocation", checkpoint).options(**options))
+    if table_path is not None:
+        writer = writer.partitionBy(*partition_by)
+    return run(writer, table_path, bounded)
+
+
+def ingest_users(messages: DataFrame, table_path: str, checkpoint: str, clock: Column | None = None,
+                 bounded: bool = False):
+    """The whole ingest job: topic stream -> parsed, stamped, day-partitioned table, until stopped.
+
+    Restarting with the same checkpoint resumes after the last committed batch
+    (and replays the topic from its earliest message when there is none).
+    """
+    return start_ingest(messages, table_path, checkpoint, clock=clock, bounded=bounded)
 
 
 def ingest_registrations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -154,6 +175,11 @@ def batch_writer(table_path: str, rejects_path: str):
     return write
 
 
+def write_batch(table_path: str, rejects_path: str):
+    """The per-micro-batch writer for ``foreachBatch`` (see ``batch_writer``)."""
+    return batch_writer(table_path, rejects_path)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
