@@ -11,7 +11,7 @@ from regstream.schemas import DAY_PARTS, MESSAGE_ENVELOPE, MESSAGE_KEY, PAYLOAD_
 from regstream.session import run_folder, use_utc
 from regstream.streaming.runner import batch_log_writer, latest_versions, run, table_stream
 
-REFERENCE_KEY = ["year", "month", "day", "created_at"]
+ORIGINAL_KEY = ["year", "month", "day", "created_at"]
 
 
 def message_stream(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
@@ -77,7 +77,7 @@ def ingest_registrations(spark: SparkSession, data_dir: str, out_dir: str | None
     return storage.upsert_by_key(storage.read_stored(spark, table))
 
 
-def ingest_registrations_reference_key(spark: SparkSession, data_dir: str,
+def ingest_registrations_original_key(spark: SparkSession, data_dir: str,
                                        out_dir: str | None = None) -> DataFrame:
     """The ingest stored under the original key (day parts and created_at only).
 
@@ -87,13 +87,13 @@ def ingest_registrations_reference_key(spark: SparkSession, data_dir: str,
     table did.
     """
     use_utc(spark)
-    out_dir = out_dir or run_folder(spark, "ingest-reference-key")
+    out_dir = out_dir or run_folder(spark, "ingest-original-key")
     table = f"{out_dir}/created_users"
     start_ingest(message_stream(spark, data_dir), table, f"{out_dir}/_checkpoint",
                  clock=F.date_trunc("hour", F.col("timestamp")))
-    kept = storage.upsert_by_key(storage.read_stored(spark, table), key=REFERENCE_KEY,
+    kept = storage.upsert_by_key(storage.read_stored(spark, table), key=ORIGINAL_KEY,
                                  version=["partition", "offset"])
-    return kept.select(*REFERENCE_KEY, *PAYLOAD_FIELDS, *MESSAGE_KEY)
+    return kept.select(*ORIGINAL_KEY, *PAYLOAD_FIELDS, *MESSAGE_KEY)
 
 
 def dedup_registrations_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
