@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regstream.session import shared_root
+
 
 def connected_components(edges: DataFrame, node: str = "id", key: str = "key",
                          max_rounds: int = 100) -> DataFrame:
@@ -20,6 +22,7 @@ def connected_components(edges: DataFrame, node: str = "id", key: str = "key",
     checkpoint folder), the labels with a changed flag; rounds stop when no
     label changes.
     """
+    shared_root(edges.sparkSession)
     # The edge list is read by every round: materialise it once instead of
     # recomputing it (and whatever parsing produced it) per round.
     pairs = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint()

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regstream.session import shared_root
+
 
 def positions(df: DataFrame, order: list[str], partition_by: list[str] | None = None,
               name: str = "position", start: int = 1) -> DataFrame:
@@ -18,6 +20,7 @@ def positions(df: DataFrame, order: list[str], partition_by: list[str] | None =
     checkpointed so both uses see the same split.  Ties in ``order`` are
     numbered in an arbitrary but fixed order.
     """
+    shared_root(df.sparkSession)
     groups = list(partition_by or [])
     ranged = (df.repartitionByRange(*[F.col(c) for c in groups + order])
               .sortWithinPartitions(*groups, *order)
