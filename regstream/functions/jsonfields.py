@@ -48,7 +48,7 @@ def missing_keys(text: Column, fields: list[str] = RECORD_FIELDS) -> Column:
     """Sorted names of ``fields`` absent from the object (exact key match); null if unparseable."""
     required = F.array(*[F.lit(f) for f in fields])
     keys = object_keys(text)
-    return F.when(keys.isNotNull(), F.array_sort(F.array_except(required, keys)))
+    return F.when(keys.isNotNull(), F.sort_array(F.array_except(required, keys)))
 
 
 def value_types(text: Column, fields: list[str] = RECORD_FIELDS) -> Column:
@@ -62,16 +62,36 @@ def value_types(text: Column, fields: list[str] = RECORD_FIELDS) -> Column:
     return F.struct(*[F.schema_of_variant(parsed[f]).alias(f) for f in fields])
 
 
+# A JSON value that is not a string follows a key's closing quote and colon
+# with something other than an opening quote.  Text matching this may contain
+# a non-string value; text not matching it certainly holds only strings.
+NON_STRING_VALUE_PATTERN = r'"\s*:\s*[^"\s]'
+
+
+def maybe_non_string(text: Column) -> Column:
+    """True when the text may hold a non-string value (null, number, boolean, object, array)."""
+    return text.rlike(NON_STRING_VALUE_PATTERN)
+
+
+def names_where(conditions: dict[str, Column]) -> Column:
+    """Sorted array of the names whose condition is true (null counts as false).
+
+    Built by concatenating one-element arrays, which stays inside generated
+    code, unlike a lambda filter.
+    """
+    empty = F.array().cast("array<string>")
+    parts = [F.when(cond, F.array(F.lit(name))).otherwise(empty) for name, cond in conditions.items()]
+    return F.sort_array(F.concat(*parts))
+
+
 def wrong_type_fields(types: Column, fields: list[str] = RECORD_FIELDS) -> Column:
     """Sorted names of fields whose JSON value is present but not a string or null."""
-    flagged = [F.when(~types[f].isin("STRING", "VOID"), F.lit(f)) for f in fields]
-    return F.array_sort(F.array_compact(F.array(*flagged)))
+    return names_where({f: ~types[f].isin("STRING", "VOID") for f in fields})
 
 
 def null_valued_fields(types: Column, fields: list[str] = RECORD_FIELDS) -> Column:
     """Sorted names of fields present with a JSON null."""
-    flagged = [F.when(types[f] == "VOID", F.lit(f)) for f in fields]
-    return F.array_sort(F.array_compact(F.array(*flagged)))
+    return names_where({f: types[f] == "VOID" for f in fields})
 
 
 def record_json(fields: list[str] = RECORD_FIELDS) -> Column:

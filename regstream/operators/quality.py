@@ -25,34 +25,39 @@ LATE_MS = 48 * 3600 * 1000
 
 
 def with_message_checks(messages: DataFrame) -> DataFrame:
-    """Parse each message once per need and attach every registration flag.
+    """Parse each message as little as each flag needs and attach every registration flag.
 
     Output: identity, timestamp, raw text ``value``, the 11 parsed fields, and
     ``unparseable``, ``missing_fields``, ``wrong_type_fields``,
     ``null_fields``, format flags (``email_ok`` ...), range flags
     (``gender_ok`` ...), ``reg_ts`` (parsed registered_date) and ``incomplete``.
 
-    Two parses at most: the string parse (with a corrupt-record column that
-    marks text that is not one JSON object) and a variant-typed parse that
-    tells absent keys (null), JSON nulls ('VOID') and non-string values apart.
-    Jobs that select only format or range flags never run the second one.
+    The field values come from the string parse; parseability and absent keys
+    from the object's key list (a cheap tokenizing pass); JSON types from a
+    variant-typed parse that runs only on the few messages whose text may hold
+    a non-string value.  Column pruning drops whatever a job does not select.
     """
     txt = jsonfields.message_text(F.col("value"))
     base = messages.select(*MESSAGE_KEY, "timestamp", txt.alias("value"))
     parsed = base.select(
         "*",
-        jsonfields.parse_record_checked(F.col("value")).alias("r"),
-        jsonfields.value_types(F.col("value")).alias("_types"),
+        jsonfields.parse_record(F.col("value")).alias("r"),
+        jsonfields.object_keys(F.col("value")).alias("_keys"),
     )
-    unparseable = F.col("r").isNull() | F.col("r._corrupt_record").isNotNull()
-    types = F.col("_types")
-    missing = F.array_sort(F.array_compact(F.array(*[F.when(types[f].isNull(), F.lit(f)) for f in RECORD_FIELDS])))
+    unparseable = F.col("_keys").isNull()
+    required = F.array(*[F.lit(f) for f in RECORD_FIELDS])
+    types = jsonfields.value_types(F.col("value"))
+    none = F.array().cast("array<string>")
+    slow = jsonfields.maybe_non_string(F.col("value"))
     return parsed.select(
         *base.columns, *[F.col("r")[f].alias(f) for f in RECORD_FIELDS],
         unparseable.alias("unparseable"),
-        F.when(~unparseable, missing).alias("missing_fields"),
-        F.when(~unparseable, jsonfields.wrong_type_fields(types)).alias("wrong_type_fields"),
-        F.when(~unparseable, jsonfields.null_valued_fields(types)).alias("null_fields"),
+        F.when(~unparseable, F.sort_array(F.array_except(required, F.col("_keys"))))
+         .alias("missing_fields"),
+        F.when(~unparseable, F.when(slow, jsonfields.wrong_type_fields(types)).otherwise(none))
+         .alias("wrong_type_fields"),
+        F.when(~unparseable, F.when(slow, jsonfields.null_valued_fields(types)).otherwise(none))
+         .alias("null_fields"),
     ).transform(add_format_flags).transform(add_range_flags).transform(add_completeness)
 
 
@@ -115,15 +120,14 @@ def with_freshness(checked: DataFrame) -> DataFrame:
 
 def quarantine_reasons(checked: DataFrame) -> DataFrame:
     """Accept or reject each message for strict ingest, with the sorted failed rules."""
-    reasons = F.array_compact(F.array(
-        F.when(F.col("email_ok") == F.lit(False), F.lit("bad_email")),
-        F.when(F.size("missing_fields") > 0, F.lit("missing_field")),
-        F.when(F.size("null_fields") > 0, F.lit("null_field")),
-        F.when(F.col("unparseable"), F.lit("unparseable")),
-        F.when(F.size("wrong_type_fields") > 0, F.lit("wrong_type")),
-    ))
-    return checked.withColumn("reasons", F.array_sort(reasons)) \
-                  .withColumn("accepted", F.size("reasons") == 0)
+    reasons = jsonfields.names_where({
+        "bad_email": F.col("email_ok") == F.lit(False),
+        "missing_field": F.size("missing_fields") > 0,
+        "null_field": F.size("null_fields") > 0,
+        "unparseable": F.col("unparseable"),
+        "wrong_type": F.size("wrong_type_fields") > 0,
+    })
+    return checked.withColumn("reasons", reasons).withColumn("accepted", F.size("reasons") == 0)
 
 
 def with_event_checks(raw: DataFrame) -> DataFrame:

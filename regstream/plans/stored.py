@@ -161,7 +161,7 @@ def _whole_row(df: DataFrame) -> list:
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, MapType):
-            c = F.array_sort(F.map_entries(c))
+            c = F.sort_array(F.map_entries(c))
         cols.append(c.alias(f.name))
     return cols
 
