@@ -19,7 +19,7 @@ pm AS (
     FROM (SELECT *, CASE WHEN json_valid(v) THEN v END AS jv0 FROM m) m1,
          LATERAL (SELECT CASE WHEN json_type(jv0) = 'OBJECT' THEN jv0 END AS jv)
 ),
-r AS (SELECT DISTINCT ON (id) id, email FROM pm WHERE id IS NOT NULL)
+r AS (SELECT DISTINCT ON (id) id, email FROM pm WHERE id IS NOT NULL ORDER BY id, "timestamp", "partition", "offset")
 SELECT CASE WHEN strpos(email, '@') > 0 THEN lower(trim(split_part(email, '@', -1))) END AS domain,
        count(*) AS registrations, count(*) / (SELECT count(*) FROM r) AS share
 FROM r GROUP BY 1

@@ -30,8 +30,15 @@ def parse_registration_messages(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def unique_records(parsed: DataFrame) -> DataFrame:
-    """One row per distinct non-null record id; re-sent copies share a payload."""
-    return parsed.where(F.col("id").isNotNull()).dropDuplicates(["id"])
+    """One row per distinct non-null record id: its earliest copy by (send time, partition, offset).
+
+    Re-sent copies share a payload, so any copy gives the same fields; taking
+    the earliest keeps reruns identical however the input is split.
+    """
+    cols = [c for c in parsed.columns if c != "id"]
+    first = F.min_by(F.struct(*cols), F.struct("timestamp", "partition", "offset")).alias("_r")
+    return (parsed.where(F.col("id").isNotNull()).groupBy("id").agg(first)
+            .select("id", "_r.*").select(*parsed.columns))
 
 
 def signups_by_day_gender(spark: SparkSession, data_dir: str) -> DataFrame:
