@@ -9,6 +9,7 @@ from regstream.functions import text, timefmt
 from regstream.operators import events as ev
 from regstream.operators import sketches
 from regstream.operators.storage import write_partitioned
+from regstream.schemas import USER_EVENTS_TABLE
 from regstream.session import run_folder, use_utc
 from regstream.sources.tables import read_table
 
@@ -36,7 +37,7 @@ def load_user_events(spark: SparkSession, data_dir: str, out_path: str | None =
     use_utc(spark)
     base = out_path or run_folder(spark, "user_events")
     previous = _latest_version(spark, base)
-    existing = spark.read.parquet(previous) if previous else None
+    existing = spark.read.schema(USER_EVENTS_TABLE).parquet(previous) if previous else None
     table = ev.load_user_events(raw_events(spark, data_dir), existing=existing)
     target = f"{base}/v{_version_no(previous) + 1:06d}"
     # Clustered by day, user and time: about one file per task, and per-user
@@ -190,7 +191,7 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return (names.join(counts, ["step_no", "step"], "left")
             .select(F.col("step_no").cast("int"), "step",
                     F.coalesce("users", F.lit(0)).alias("users"))
-            .withColumn("rate", F.col("users") / first))
+            .withColumn("rate", F.try_divide(F.col("users"), first)))
 
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:

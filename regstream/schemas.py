@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    DateType,
     IntegerType,
     LongType,
     MapType,
@@ -134,7 +135,8 @@ TYPED_PROFILE_COLUMNS = [
     "nationality", "picture", "address", "postcode",
 ]
 
-# The documented event table.
+# The documented event table: one row per event id, partitioned by event day.
+USER_EVENTS_TABLE = StructType(RAW_EVENTS.fields + [StructField("event_day", DateType())])
 USER_EVENTS_TABLE_COLUMNS = [
     "event_id", "user_id", "event_type", "event_data", "timestamp", "created_at", "event_day",
 ]
