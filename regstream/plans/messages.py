@@ -184,3 +184,23 @@ def link_identities(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat(F.lit("p:"), text.phone_key(F.col("phone"))),
     )).alias("key"))
     return connected_components(keys, node="id", key="key")
+
+
+def offset_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the topic continues each partition's offsets where the stored table ends.
+
+    Per partition of the registration topic: the last offset already stored,
+    the first offset on the topic, and ``gap`` = first - last - 1.  Zero means
+    the two line up; a positive gap means messages that are in neither, a
+    negative one messages held twice.  Partitions present on one side only
+    have a null on the other.
+    """
+    use_utc(spark)
+    from regstream.plans.stored import stored
+
+    kept = (stored(spark, data_dir).where(F.col("topic") == "users_created")
+            .groupBy("partition").agg(F.max("offset").alias("last_stored_offset")))
+    topic = (topic_messages(spark, data_dir).groupBy("partition")
+             .agg(F.min("offset").alias("first_topic_offset")))
+    return (kept.join(topic, "partition", "full_outer")
+            .withColumn("gap", F.col("first_topic_offset") - F.col("last_stored_offset") - 1))
