@@ -49,23 +49,32 @@ def realtime_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None
                   size: str = "5 minutes", delay: str = "4 days") -> DataFrame:
     """Events and exact distinct users per 5-minute window and type, updated every batch.
 
-    Update mode emits the changed windows after each micro-batch; the state of
-    a window is dropped once the watermark passes it.  The emission log read
-    back gives the final counts.
+    The stream keeps one state row per (window, type, user), so a busy window's
+    users are spread over state partitions instead of one growing set; the
+    state of a window is dropped once the watermark passes it.  Update mode
+    emits the changed rows after each micro-batch into a log; reading the log
+    (latest count per window, type and user) gives each window's events and
+    distinct users.
     """
     use_utc(spark)
     out_dir = out_dir or run_folder(spark, "realtime-kpis")
-    counts = (unique_timed_events(event_stream(spark, data_dir), delay)
-              .groupBy(F.window("ts", size).alias("w"), "event_type")
-              .agg(F.count("*").alias("events"), F.size(F.collect_set("user_id")).alias("users"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "event_type", "events", F.col("users").cast("bigint").alias("users")))
-    writer = counts.writeStream.outputMode("update") \
+    per_user = (unique_timed_events(event_stream(spark, data_dir), delay)
+                .groupBy(F.window("ts", size).alias("w"), "event_type", "user_id")
+                .agg(F.count("*").alias("events"))
+                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                        "event_type", "user_id", "events"))
+    writer = per_user.writeStream.outputMode("update") \
         .option("checkpointLocation", f"{out_dir}/_checkpoint") \
         .foreachBatch(batch_log_writer(f"{out_dir}/log"))
     run(writer)
-    return latest_versions(spark, f"{out_dir}/log", ["window_start", "event_type"]) \
-        .select("window_start", "window_end", "event_type", "events", "users")
+    return kpis_from_log(spark, f"{out_dir}/log")
+
+
+def kpis_from_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """Per window and type: events and distinct non-null users, from the emission log."""
+    latest = latest_versions(spark, log_path, ["window_start", "event_type", "user_id"])
+    return (latest.groupBy("window_start", "window_end", "event_type")
+            .agg(F.sum("events").alias("events"), F.count("user_id").alias("users")))
 
 
 def user_sessions_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
