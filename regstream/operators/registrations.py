@@ -90,6 +90,11 @@ def to_stored_rows(messages: DataFrame, clock: Column | None = None) -> DataFram
     identity is kept as the row key.
     """
     parsed = parse_registration_messages(messages, PAYLOAD_FIELDS, keep_timestamp=True)
+    return stored_rows_from_parsed(parsed, clock)
+
+
+def stored_rows_from_parsed(parsed: DataFrame, clock: Column | None = None) -> DataFrame:
+    """Stored-table rows from messages whose payload fields are already parsed."""
     return (parsed
             .transform(lambda d: stamp_ingest_time(d, clock))
             .transform(derive_date_parts)

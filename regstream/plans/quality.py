@@ -10,7 +10,7 @@ from regstream.operators import quality as q
 from regstream.operators import registrations as reg
 from regstream.operators.storage import write_partitioned
 from regstream.plans.messages import topic_messages
-from regstream.schemas import CRITICAL_FIELDS, MESSAGE_KEY
+from regstream.schemas import CRITICAL_FIELDS, MESSAGE_KEY, PAYLOAD_FIELDS
 from regstream.session import run_folder, use_utc
 from regstream.sources.tables import read_table
 
@@ -101,23 +101,30 @@ def quarantine_invalid_registrations(spark: SparkSession, data_dir: str,
                                      out_dir: str | None = None) -> DataFrame:
     """Strict ingest: valid messages to the stored table, the rest with reasons to quarantine.
 
-    Both tables are written from one pass over the messages; the result lists
-    every message once with its verdict, so accepted plus rejected equals input.
+    Messages are checked once; the checked rows (identity, send time, raw text,
+    parsed fields, verdict) are persisted and the stored table, the quarantine
+    table and the verdict list are all written from them, with no second parse
+    and no join.  Every message gets exactly one verdict, so accepted plus
+    rejected equals the input.
     """
+    from pyspark import StorageLevel
+
     use_utc(spark)
     out_dir = out_dir or run_folder(spark, "strict-ingest")
-    msgs = topic_messages(spark, data_dir)
-    verdicts = q.quarantine_reasons(q.with_message_checks(msgs)) \
-        .select(*MESSAGE_KEY, "accepted", "reasons")
-    verdicts.write.mode("errorifexists").parquet(f"{out_dir}/verdicts")
-    saved = spark.read.schema(verdicts.schema).parquet(f"{out_dir}/verdicts")
-    judged = msgs.join(saved, on=MESSAGE_KEY, how="inner")
-    accepted = reg.to_stored_rows(judged.where("accepted"), clock=F.col("timestamp"))
-    write_partitioned(accepted, f"{out_dir}/stored")
-    (judged.where(~F.col("accepted"))
-     .select(*MESSAGE_KEY, "timestamp", "value", "reasons")
-     .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
-    return saved
+    checked = (q.quarantine_reasons(q.with_message_checks(topic_messages(spark, data_dir)))
+               .select(*MESSAGE_KEY, "timestamp", "value", *PAYLOAD_FIELDS, "accepted", "reasons")
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        accepted = reg.stored_rows_from_parsed(checked.where("accepted"), clock=F.col("timestamp"))
+        write_partitioned(accepted, f"{out_dir}/stored")
+        (checked.where(~F.col("accepted"))
+         .select(*MESSAGE_KEY, "timestamp", "value", "reasons")
+         .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
+        verdicts = checked.select(*MESSAGE_KEY, "accepted", "reasons")
+        verdicts.write.mode("errorifexists").parquet(f"{out_dir}/verdicts")
+    finally:
+        checked.unpersist()
+    return spark.read.schema(verdicts.schema).parquet(f"{out_dir}/verdicts")
 
 
 def check_event_quality(spark: SparkSession, data_dir: str) -> DataFrame:
