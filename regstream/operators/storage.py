@@ -128,10 +128,16 @@ def merge(current: DataFrame, new_rows: DataFrame, out_path: str,
 
 
 def ensure_table(spark: SparkSession, name: str, path: str, schema=STORED_USERS,
-                 partition_by: list[str] = DAY_PARTS, database: str | None = None) -> str:
-    """Create the namespace and a day-partitioned external table if absent; return its name."""
+                 partition_by: list[str] = DAY_PARTS, database: str | None = None,
+                 database_location: str | None = None) -> str:
+    """Create the namespace and a day-partitioned external table if absent; return its name.
+
+    The namespace folder goes to ``database_location`` when given (otherwise
+    the session's warehouse folder); the table's data lives at ``path``.
+    """
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        where = f" LOCATION '{database_location}'" if database_location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
         name = f"`{database}`.`{name}`"
     else:
         name = f"`{name}`"

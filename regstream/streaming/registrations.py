@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from regstream.operators import registrations as reg
 from regstream.operators import storage
 from regstream.schemas import DAY_PARTS, MESSAGE_ENVELOPE, MESSAGE_KEY, PAYLOAD_FIELDS, RECORD_FIELDS
-from regstream.session import run_folder, use_utc
+from regstream.session import run_folder, shared_root, use_utc
 from regstream.streaming.runner import batch_log_writer, latest_versions, run, table_stream
 
 ORIGINAL_KEY = ["year", "month", "day", "created_at"]
@@ -71,7 +71,8 @@ def ingest_registrations(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or run_folder(spark, "ingest")
     table = f"{out_dir}/created_users"
     storage.ensure_table(spark, f"created_users_{out_dir.rsplit('-', 1)[-1]}", table,
-                         database="spark_streams")
+                         database="spark_streams",
+                         database_location=f"{shared_root(spark)}/regstream/spark_streams.db")
     start_ingest(message_stream(spark, data_dir), table, f"{out_dir}/_checkpoint",
                  clock=F.col("timestamp"))
     return storage.upsert_by_key(storage.read_stored(spark, table))

@@ -43,7 +43,10 @@ def test_day_read_prunes_partitions(spark, sf001):
     stored.compact_stored_table(spark, sf001, out_path=path)
     day = storage.read_day(storage.read_stored(spark, path), "2024", "05", "20")
     plan = day._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(year" in plan or "PartitionFilters: [" in plan
+    import re
+
+    filters = re.search(r"PartitionFilters: \[([^\]]*)\]", plan).group(1)
+    assert "year" in filters and "month" in filters and "day" in filters
     assert day.count() == stored.read_day_partition(spark, sf001).count()
 
 
