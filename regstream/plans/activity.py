@@ -69,7 +69,10 @@ def user_sessions(spark: SparkSession, data_dir: str, out_path: str | None = Non
     use_utc(spark)
     sessions = ev.sessionize(event_table(spark, data_dir))
     path = out_path or run_folder(spark, "user_sessions")
-    sessions.write.mode("errorifexists").parquet(path)
+    # Clustered by user and start, so one user's sessions sit in few row groups.
+    sessions.repartitionByRange("user_id", "session_start") \
+            .sortWithinPartitions("user_id", "session_start") \
+            .write.mode("errorifexists").parquet(path)
     return spark.read.schema(sessions.schema).parquet(path)
 
 

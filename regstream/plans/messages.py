@@ -151,7 +151,9 @@ def unique_users_by_email(spark: SparkSession, data_dir: str, out_path: str | No
                  F.lit(None).cast("string").alias("nationality"),
                  F.coalesce("w.reg_ts", "w.timestamp").alias("created_at")))
     path = out_path or run_folder(spark, "users")
-    users.write.mode("errorifexists").parquet(path)
+    # Clustered by the key, so a lookup by email reads few row groups.
+    users.repartitionByRange("email").sortWithinPartitions("email") \
+         .write.mode("errorifexists").parquet(path)
     return spark.read.schema(users.schema).parquet(path)
 
 
