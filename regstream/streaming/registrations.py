@@ -60,6 +60,20 @@ def ingest_users(messages: DataFrame, table_path: str, checkpoint: str, clock: C
     return start_ingest(messages, table_path, checkpoint, clock=clock, bounded=bounded)
 
 
+def resume_from_checkpoint(spark: SparkSession, topic_path: str, table_path: str, checkpoint: str,
+                           clock: Column | None = None, fmt: str = "parquet", **source_options: str):
+    """Run the ingest on ``checkpoint``: continue after its last committed batch.
+
+    With no checkpoint yet the topic is read from its earliest message; a run
+    with no new input commits nothing and adds no rows.  Returns when all
+    available messages are processed.
+    """
+    from regstream.sources.messages import read_message_stream
+
+    messages = read_message_stream(spark, topic_path, fmt=fmt, **source_options)
+    return start_ingest(messages, table_path, checkpoint, clock=clock, bounded=True)
+
+
 def ingest_registrations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming ingest of the registration topic into the stored table, bounded run.
 
