@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from regstream.schemas import DAY_PARTS, MESSAGE_KEY, STORED_COLUMNS, STORED_USERS
 
@@ -22,22 +23,25 @@ def upsert_by_key(df: DataFrame, key: list[str] = MESSAGE_KEY,
                   version: list[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``version`` (default ``created_at``).
 
-    Rows equal in key and version must be identical (exact copies).  With a
-    single version column the plan is hash-based end to end: the latest
-    version per key is a hash aggregate over the key and version columns only
-    (map-side combined, so redeliveries never travel twice), it is hash-joined
-    back to the rows, and exact copies are dropped by a hash distinct that
-    reuses the join's partitioning.  No full-row sort is needed.  With several
-    version columns (tie-breakers) a single ``max_by`` aggregate is used.
+    ``version`` lists the ordering columns, the first one most significant;
+    key and first version column must not be null.  Rows equal in key and in
+    every version column must be identical (exact copies).
+
+    The plan is hash-based: the latest first-version value per key is a hash
+    aggregate over the key and that column only (map-side combined, so
+    redeliveries never travel twice); it is hash-joined back to the rows, and
+    exact copies are dropped by a hash distinct that reuses the join's
+    partitioning.  Only keys that still have several rows (different content
+    at the same latest time) are ranked by the remaining version columns.
+    Rows with a map column cannot be grouped; they use one ``max_by`` aggregate.
     """
     version = version or ["created_at"]
+    if any(isinstance(f.dataType, MapType) for f in df.schema.fields):
+        return _latest_by_sort(df, key, version)
+    latest = _latest_by_hash(df, key, version[0])
     if len(version) == 1:
-        return _latest_by_hash(df, key, version[0])
-    cols = [c for c in df.columns if c not in key]
-    order = F.struct(*[F.col(v) for v in version])
-    latest = (df.groupBy(*key)
-              .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row")))
-    return latest.select(*key, "_row.*").select(*df.columns)
+        return latest
+    return _break_ties(latest, key, version[1:])
 
 
 def _latest_by_hash(df: DataFrame, key: list[str], version: str) -> DataFrame:
@@ -49,6 +53,22 @@ def _latest_by_hash(df: DataFrame, key: list[str], version: str) -> DataFrame:
     return rows.select(*df.columns).distinct()
 
 
+def _break_ties(rows: DataFrame, key: list[str], version: list[str]) -> DataFrame:
+    counts = rows.groupBy(*key).agg(F.count("*").alias("_n"))
+    counted = rows.join(counts.hint("shuffle_hash"), on=key, how="inner")
+    single = counted.where(F.col("_n") == 1).drop("_n")
+    tied = counted.where(F.col("_n") > 1).drop("_n")
+    return single.select(*rows.columns).unionByName(_latest_by_sort(tied, key, version))
+
+
+def _latest_by_sort(df: DataFrame, key: list[str], version: list[str]) -> DataFrame:
+    cols = [c for c in df.columns if c not in key]
+    order = F.struct(*[F.col(v) for v in version])
+    latest = (df.groupBy(*key)
+              .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row")))
+    return latest.select(*key, "_row.*").select(*df.columns)
+
+
 def expire_by_ttl(df: DataFrame, as_of: dt.datetime, ttl_seconds: int = 86_400,
                   ts: str = "created_at", hide_future: bool = False) -> DataFrame:
     """Keep rows whose lifetime has not ended at ``as_of``: ``ts + ttl > as_of``.
