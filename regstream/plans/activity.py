@@ -377,3 +377,24 @@ def detect_bot_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
                     "events", "event_share", "active_minutes", "active_hours", "peak_per_minute",
                     "events_per_minute", "event_types", "top_type_share", "error_share",
                     "night_share", "score", "is_bot"))
+
+
+def payload_keys_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which payload keys each event type carries, and how often, to catch payload drift.
+
+    Over the event table: one row per (event_type, key) with the events
+    carrying that key, their share of the type's events, and the first and last
+    event day it was seen.  Only the key list of each payload is extracted
+    before deduplication, so the map values are never shuffled.
+    """
+    use_utc(spark)
+    keys = F.map_keys(F.col("event_data"))
+    table = ev.event_rows(raw_events(spark, data_dir), keys=keys)
+    per_type = table.groupBy("event_type").agg(F.count("*").alias("_type_events"))
+    per_key = (table.select("event_type", "event_day", F.explode("keys").alias("key"))
+               .groupBy("event_type", "key")
+               .agg(F.count("*").alias("events"), F.min("event_day").alias("first_day"),
+                    F.max("event_day").alias("last_day")))
+    return (per_key.join(per_type, "event_type")
+            .select("event_type", "key", "events",
+                    (F.col("events") / F.col("_type_events")).alias("share"), "first_day", "last_day"))
