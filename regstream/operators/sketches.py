@@ -14,7 +14,7 @@ def _misra_gries_partition(k: int):
 
     Reducing exact counts by the (k+1)-th largest count is the Misra-Gries
     reduction; it undercounts each item by at most n_partition / (k + 1).  A
-    row with a null item carries the partition's item total.
+    row with a null item carries the partition's item total (input has no nulls).
     """
     import pandas as pd
 
@@ -22,9 +22,9 @@ def _misra_gries_partition(k: int):
         counts = None
         total = 0
         for pdf in batches:
-            items = pdf["item"].dropna()
+            items = pdf["item"]
             total += len(items)
-            vc = items.astype("int64").value_counts()
+            vc = items.value_counts()
             counts = vc if counts is None else counts.add(vc, fill_value=0)
         if counts is None or counts.empty:
             yield pd.DataFrame({"item": pd.Series([None], dtype="Int64"),
@@ -56,7 +56,8 @@ def heavy_hitters(items: DataFrame, item: str, share: float, error: float) -> Da
     import math
 
     k = max(1, math.ceil(1.0 / error) - 1)
-    summaries = (items.select(F.col(item).cast("long").alias("item"))
+    # Nulls are left out before the summary so ids arrive as exact 64-bit integers.
+    summaries = (items.where(F.col(item).isNotNull()).select(F.col(item).cast("long").alias("item"))
                  .mapInPandas(_misra_gries_partition(k), schema=_SUMMARY))
     merged = summaries.groupBy("item").agg(F.sum("cnt").alias("cnt"))
     total = merged.where(F.col("item").isNull()).select(F.sum("cnt")).scalar()

@@ -70,3 +70,10 @@ def test_percentiles_are_actual_delays_near_the_exact_rank(spark, sf001):
             ranks = [i + 1 for i, x in enumerate(vals) if math.isclose(x, v, abs_tol=1e-6)]
             assert ranks, f"{v} is not an observed delay"
             assert min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_heavy_hitters_keep_large_ids_exact(spark):
+    big = 2**62 + 1
+    rows = spark.createDataFrame([(big,)] * 50 + [(None,)] * 10 + [(i,) for i in range(50)], "u long")
+    got = {r["u"]: r["events_approx"] for r in sketches.heavy_hitters(rows, "u", 0.1, 0.05).collect()}
+    assert got == {big: 50}
