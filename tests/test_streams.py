@@ -50,3 +50,15 @@ def test_ingest_rerun_on_checkpoint_adds_no_rows(spark, sf001):
     rs.start_ingest(rs.message_stream(spark, sf001), f"{out}/created_users", f"{out}/_checkpoint",
                     clock=F.col("timestamp"))
     assert spark.read.parquet(f"{out}/created_users").count() == raw_before == n
+
+
+def test_stateful_streams_restart_without_changes(spark, sf001):
+    for job in (es.user_sessions_stream, es.realtime_kpis, rs.realtime_signups_per_window,
+                rs.dedup_registrations_stream):
+        out = run_folder(spark, f"restart-{job.__name__}")
+        first = job(spark, sf001, out_dir=out)
+        rows = first.count()
+        snapshot = first.collect()
+        again = job(spark, sf001, out_dir=out)
+        assert again.count() == rows, job.__name__
+        assert sorted(map(tuple, again.collect())) == sorted(map(tuple, snapshot)), job.__name__
