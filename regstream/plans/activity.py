@@ -36,32 +36,33 @@ def load_user_events(spark: SparkSession, data_dir: str, out_path: str | None =
     """
     use_utc(spark)
     base = out_path or run_folder(spark, "user_events")
-    previous = _latest_version(spark, base)
+    previous, highest = _versions(spark, base)
     existing = spark.read.schema(USER_EVENTS_TABLE).parquet(previous) if previous else None
     table = ev.load_user_events(raw_events(spark, data_dir), existing=existing)
-    target = f"{base}/v{_version_no(previous) + 1:06d}"
+    # A failed earlier write may have left an incomplete folder: never reuse its number.
+    target = f"{base}/v{highest + 1:06d}"
     # Clustered by day, user and time: about one file per task, and per-user
     # reads of a day prune row groups by their min/max statistics.
     write_partitioned(table, target, ["event_day"], sort_by=["user_id", "timestamp"])
     return spark.read.schema(table.schema).parquet(target).select(*table.columns)
 
 
-def _latest_version(spark: SparkSession, base: str) -> str | None:
-    """Newest complete version folder of a versioned table, or None."""
+def _versions(spark: SparkSession, base: str) -> tuple[str | None, int]:
+    """Newest complete version folder of a versioned table (or None) and the highest number used.
+
+    A version is complete once Spark has written its ``_SUCCESS`` marker.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(base)
     fs = path.getFileSystem(conf)
     if not fs.exists(path):
-        return None
-    done = [s.getPath().getName() for s in fs.listStatus(path)
-            if s.isDirectory() and s.getPath().getName().startswith("v")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-    return f"{base}/{max(done)}" if done else None
-
-
-def _version_no(path: str | None) -> int:
-    return int(path.rsplit("/v", 1)[1]) if path else 0
+        return None, 0
+    names = [st.getPath().getName() for st in fs.listStatus(path)
+             if st.isDirectory() and st.getPath().getName().startswith("v")]
+    done = [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base}/{n}/_SUCCESS"))]
+    highest = max((int(n[1:]) for n in names if n[1:].isdigit()), default=0)
+    return (f"{base}/{max(done)}" if done else None), highest
 
 
 def user_sessions(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

@@ -89,3 +89,15 @@ def test_event_table_rerun_upserts_into_next_version(spark, sf001):
     comparable = [F.to_json("event_data").alias("event_data") if c == "event_data" else F.col(c)
                   for c in v1.columns]
     assert v1.select(comparable).exceptAll(v2.select(comparable)).count() == 0
+
+
+def test_event_table_rerun_skips_an_incomplete_version(spark, sf001):
+    import os
+
+    path = run_folder(spark, "events-incomplete")
+    v1 = activity.load_user_events(spark, sf001, out_path=path)
+    local = path.replace("file:", "")
+    os.makedirs(f"{local}/v000002")  # what a write that died half-way leaves: no _SUCCESS
+    v3 = activity.load_user_events(spark, sf001, out_path=path)
+    assert os.path.exists(f"{local}/v000003/_SUCCESS")
+    assert v3.count() == v1.count()
