@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -31,8 +31,9 @@ def upsert_by_key(df: DataFrame, key: list[str] = MESSAGE_KEY,
     aggregate over the key and that column only (map-side combined, so
     redeliveries never travel twice); it is hash-joined back to the rows, and
     exact copies are dropped by a hash distinct that reuses the join's
-    partitioning.  Only keys that still have several rows (different content
-    at the same latest time) are ranked by the remaining version columns.
+    partitioning.  The remaining version columns then rank the few keys that
+    still have several rows (different content at the same latest time), with
+    a window that needs no further shuffle.
     Rows with a map column cannot be grouped; they use one ``max_by`` aggregate.
     """
     version = version or ["created_at"]
@@ -54,11 +55,10 @@ def _latest_by_hash(df: DataFrame, key: list[str], version: str) -> DataFrame:
 
 
 def _break_ties(rows: DataFrame, key: list[str], version: list[str]) -> DataFrame:
-    counts = rows.groupBy(*key).agg(F.count("*").alias("_n"))
-    counted = rows.join(counts.hint("shuffle_hash"), on=key, how="inner")
-    single = counted.where(F.col("_n") == 1).drop("_n")
-    tied = counted.where(F.col("_n") > 1).drop("_n")
-    return single.select(*rows.columns).unionByName(_latest_by_sort(tied, key, version))
+    # Rows are already partitioned by key here, so this window sorts within
+    # tasks only; almost every key has a single row left.
+    w = Window.partitionBy(*key).orderBy(*[F.col(v).desc_nulls_last() for v in version])
+    return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def _latest_by_sort(df: DataFrame, key: list[str], version: list[str]) -> DataFrame:

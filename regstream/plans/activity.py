@@ -10,7 +10,7 @@ from regstream.operators import events as ev
 from regstream.operators import sketches
 from regstream.operators.storage import write_partitioned
 from regstream.schemas import USER_EVENTS_TABLE
-from regstream.session import run_folder, use_utc
+from regstream.session import run_folder, shared_root, use_utc
 from regstream.sources.tables import read_table
 
 
@@ -91,11 +91,13 @@ def _timed(spark: SparkSession, data_dir: str, *payload_keys: str) -> DataFrame:
 def _narrow_timed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-table rows with a user and a time, narrowed to the columns the funnels use.
 
-    Every branch of a job that reads this projection shares one plan subtree,
-    so Spark computes the event-table upsert once and reuses its shuffle.
+    The jobs that use it read it three or more times, so it is computed once
+    and checkpointed to the shared folder (four narrow columns), instead of
+    deduplicating the raw events again for every branch.
     """
+    shared_root(spark)
     return ev.timed_user_events(event_table(spark, data_dir)) \
-        .select("user_id", "event_type", "ts", "event_day")
+        .select("user_id", "event_type", "ts", "event_day").checkpoint()
 
 
 def activity_trend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,7 +345,7 @@ def detect_bot_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     whether the user exists in the accounts table.
     """
     use_utc(spark)
-    timed = ev.timed_user_events(event_table(spark, data_dir))
+    timed = _narrow_timed(spark, data_dir)
     per_min = (timed.groupBy("user_id", F.date_trunc("minute", "ts").alias("minute"))
                .agg(F.count("*").alias("n"),
                     F.count_if(F.col("event_type") == "error").alias("errors"),
