@@ -12,9 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from regstream.schemas import DAY_PARTS, MESSAGE_KEY, STORED_COLUMNS, STORED_USERS
 
@@ -23,45 +22,17 @@ def upsert_by_key(df: DataFrame, key: list[str] = MESSAGE_KEY,
                   version: list[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``version`` (default ``created_at``).
 
-    ``version`` lists the ordering columns, the first one most significant;
-    key and first version column must not be null.  Rows equal in key and in
-    every version column must be identical (exact copies).
-
-    The plan is hash-based: the latest first-version value per key is a hash
-    aggregate over the key and that column only (map-side combined, so
-    redeliveries never travel twice); it is hash-joined back to the rows, and
-    exact copies are dropped by a hash distinct that reuses the join's
-    partitioning.  The remaining version columns then rank the few keys that
-    still have several rows (different content at the same latest time), with
-    a window that needs no further shuffle.
-    Rows with a map column cannot be grouped; they use one ``max_by`` aggregate.
+    ``version`` lists the ordering columns, the first one most significant.
+    Rows equal in key and in every version column must be identical (exact
+    copies), which makes the choice deterministic.
+
+    One ``max_by`` aggregate with a single shuffle.  Its map-side partial
+    aggregation keeps one row per key per task, so redelivered and rewritten
+    rows never travel, and a message re-sent so often that its copies make a
+    third of the table still reaches its reducer as one row per task instead
+    of all its copies.
     """
     version = version or ["created_at"]
-    if any(isinstance(f.dataType, MapType) for f in df.schema.fields):
-        return _latest_by_sort(df, key, version)
-    latest = _latest_by_hash(df, key, version[0])
-    if len(version) == 1:
-        return latest
-    return _break_ties(latest, key, version[1:])
-
-
-def _latest_by_hash(df: DataFrame, key: list[str], version: str) -> DataFrame:
-    latest = df.groupBy(*key).agg(F.max(version).alias("_latest"))
-    # ">=" against the maximum means "equal", but it keeps the version out of
-    # the join keys, so the aggregate's partitioning by key is reused.
-    rows = df.join(latest.hint("shuffle_hash"), on=key, how="inner") \
-             .where(F.col(version) >= F.col("_latest")).drop("_latest")
-    return rows.select(*df.columns).distinct()
-
-
-def _break_ties(rows: DataFrame, key: list[str], version: list[str]) -> DataFrame:
-    # Rows are already partitioned by key here, so this window sorts within
-    # tasks only; almost every key has a single row left.
-    w = Window.partitionBy(*key).orderBy(*[F.col(v).desc_nulls_last() for v in version])
-    return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-
-
-def _latest_by_sort(df: DataFrame, key: list[str], version: list[str]) -> DataFrame:
     cols = [c for c in df.columns if c not in key]
     order = F.struct(*[F.col(v) for v in version])
     latest = (df.groupBy(*key)
@@ -92,9 +63,11 @@ def latest_rows_where(stored: DataFrame, predicate: Column, key: list[str] = MES
     pruning and filter pushdown still apply to the wide read.
     """
     latest = stored.groupBy(*key).agg(F.max(version).alias("_latest"))
-    cand = stored.where(predicate)
+    # Exact copies collapse map-side before the join, so a hot message's copies
+    # do not all meet in one join task.
+    cand = stored.where(predicate).distinct()
     joined = cand.join(latest, on=key, how="inner").where(F.col(version) >= F.col("_latest"))
-    return joined.drop("_latest").select(*stored.columns).distinct()
+    return joined.drop("_latest").select(*stored.columns)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str] = DAY_PARTS,

@@ -101,3 +101,16 @@ def test_event_table_rerun_skips_an_incomplete_version(spark, sf001):
     v3 = activity.load_user_events(spark, sf001, out_path=path)
     assert os.path.exists(f"{local}/v000003/_SUCCESS")
     assert v3.count() == v1.count()
+
+
+def test_upsert_with_a_hot_key_holding_a_third_of_rows(spark):
+    # One message stored 20,000 times in two versions across many partitions, among unique ones.
+    hot = spark.range(20_000).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+                                     F.lit(1).cast("bigint").alias("offset"),
+                                     F.when(F.col("id") % 2 == 0, F.lit(10)).otherwise(F.lit(20)).alias("v"))
+    rest = spark.range(40_000).select(F.lit("t").alias("topic"), F.lit(1).alias("partition"),
+                                      F.col("id").alias("offset"), F.lit(5).alias("v"))
+    df = hot.unionByName(rest).withColumn("created_at", F.timestamp_seconds("v")).repartition(16)
+    out = storage.upsert_by_key(df)
+    assert out.count() == 40_001
+    assert out.where("partition = 0").select("v").first()[0] == 20
