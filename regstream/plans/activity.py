@@ -171,20 +171,38 @@ def purchase_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("invalid_amounts", F.col("purchases") - F.col("valid_amounts")))
 
 
+FUNNEL_SALTS = 32
+
+
+def _first_at_or_after(events: DataFrame, earlier: DataFrame, since: str, name: str) -> DataFrame:
+    """Per user, the first event time at or after the user's ``since`` time (in ``earlier``).
+
+    Salted against hot users: each event gets one of ``FUNNEL_SALTS`` salts
+    from its time, the one-row-per-user side is repeated for every salt, and
+    the minimum is taken per (user, salt) and then per user.  A user with a
+    third of all events is spread over that many tasks.
+    """
+    salted = events.withColumn("_salt", F.pmod(F.xxhash64("ts"), F.lit(FUNNEL_SALTS)))
+    spread = earlier.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(FUNNEL_SALTS - 1))))
+    partial = (salted.join(spread, ["user_id", "_salt"]).where(F.col("ts") >= F.col(since))
+               .groupBy("user_id", "_salt").agg(F.min("ts").alias("_t")))
+    return partial.groupBy("user_id").agg(F.min("_t").alias(name))
+
+
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users reaching page view, then add to cart, then purchase, in that order.
 
-    Each step is a join of the step's events with one row per user from the
-    previous step, so no user's full history is gathered in one place.
+    Each step joins the step's events with one row per user from the previous
+    step (salted, so a heavy user does not land in one task); no user's full
+    history is gathered in one place.
     """
     use_utc(spark)
     timed = _narrow_timed(spark, data_dir)
     viewed = (timed.where(F.col("event_type") == "page_view")
               .groupBy("user_id").agg(F.min("ts").alias("t1")))
-    carted = (timed.where(F.col("event_type") == "add_to_cart").join(viewed, "user_id")
-              .where(F.col("ts") >= F.col("t1")).groupBy("user_id").agg(F.min("ts").alias("t2")))
-    bought = (timed.where(F.col("event_type") == "purchase").join(carted, "user_id")
-              .where(F.col("ts") >= F.col("t2")).select("user_id").distinct())
+    carted = _first_at_or_after(timed.where(F.col("event_type") == "add_to_cart"), viewed, "t1", "t2")
+    bought = _first_at_or_after(timed.where(F.col("event_type") == "purchase"), carted, "t2", "t3") \
+        .select("user_id")
     steps = (viewed.select(F.lit(1).alias("step_no"), F.lit("page_view").alias("step"), "user_id")
              .unionByName(carted.select(F.lit(2).alias("step_no"), F.lit("add_to_cart").alias("step"),
                                         "user_id"))

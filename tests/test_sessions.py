@@ -59,3 +59,22 @@ def test_sessions_across_hour_buckets_and_exact_gaps(spark):
 def test_sessions_match_brute_force(spark, events):
     events = [(u, 1_717_200_000_000 + ms) for u, ms in events]
     assert run(spark, events) == brute_force(events)
+
+
+def test_salted_first_event_after_matches_brute_force(spark):
+    from pyspark.sql import functions as F
+
+    from regstream.plans.activity import _first_at_or_after
+
+    # User 1 makes most events; users 2 and 3 few; user 4 has no event after its start.
+    rows = [(1, t) for t in range(0, 30_000, 7)] + [(2, 5), (2, 50), (3, 100), (4, 1)]
+    events = spark.createDataFrame(rows, "user_id long, s long").withColumn("ts", F.timestamp_seconds("s"))
+    starts = spark.createDataFrame([(1, 10_000), (2, 6), (3, 100), (4, 2)], "user_id long, s long") \
+        .select("user_id", F.timestamp_seconds("s").alias("t1"))
+    got = {r["user_id"]: r["t2"] for r in _first_at_or_after(events, starts, "t1", "t2").collect()}
+    expect = {}
+    for u, t in rows:
+        since = {1: 10_000, 2: 6, 3: 100, 4: 2}[u]
+        if t >= since:
+            expect[u] = min(expect.get(u, t), t)
+    assert {u: int(v.timestamp()) for u, v in got.items()} == expect
