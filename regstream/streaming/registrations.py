@@ -85,8 +85,8 @@ def ingest_registrations(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or run_folder(spark, "ingest")
     table = f"{out_dir}/created_users"
     storage.ensure_table(spark, f"created_users_{out_dir.rsplit('-', 1)[-1]}", table,
-                         database="spark_streams",
-                         database_location=f"{shared_root(spark)}/regstream/spark_streams.db")
+                         database="regstream",
+                         database_location=f"{shared_root(spark)}/regstream/regstream.db")
     start_ingest(message_stream(spark, data_dir), table, f"{out_dir}/_checkpoint",
                  clock=F.col("timestamp"))
     return storage.upsert_by_key(storage.read_stored(spark, table))
