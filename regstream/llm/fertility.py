@@ -20,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regstream.llm.common import carried, stored, utf8, with_doc, words
+from regstream.llm.common import carried, stored, text_beside, texts, utf8, with_doc, words
 from regstream.llm.secret_scan import load_encoding
 
 #: A byte-level vocabulary for characters per token and entropy, one with byte fallback.
 RANKS, PIECES = "byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"
 #: Words whose tokens a worker remembers, at some 250 bytes each; under 2**21.
-MEMO_WORDS = 500_000
+MEMO_WORDS = 250_000
 
 #: Half-width of a band: this many median absolute deviations, and at least this far.
 SPREADS = 6.0
@@ -49,6 +49,7 @@ class Fertility:
 
         self.encoding = load_encoding(ranks)
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=pieces)
+        self.opens = np.array([t.startswith(b" ") for t in self.encoding.token_byte_values()])
         self.is_byte = np.array([self.pieces.is_byte(i) for i in range(self.pieces.get_piece_size())])
         self._forget()
 
@@ -72,16 +73,29 @@ class Fertility:
         new = list(set(chain.from_iterable(found)).difference(self.number))
         if not new:
             return
-        texts = [w.decode() for w in new]
+        spelled = [w.decode() for w in new]
         self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-        self.tokens += [np.array(self.encoding.encode_ordinary(" " + t), np.uint16).tobytes() for t in texts]
-        pieces = self.pieces.encode(texts, num_threads=1)
+        self.tokens += self.tokens_of(spelled)
+        pieces = self.pieces.encode(spelled, num_threads=1)
         fallen = self.is_byte[np.fromiter(chain.from_iterable(pieces), np.int64)]
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         before = np.concatenate([[0], np.cumsum(fallen)])
         ends = np.cumsum(sizes)
         self.counts = np.concatenate([self.counts, np.stack([sizes, before[ends] - before[ends - sizes]], 1)])
 
+    def tokens_of(self, spelled: list[str]) -> list[bytes]:
+        """Tokens of each word after a space, as 16-bit numbers.
+
+        All are encoded as one text, where a token that opens with a space opens a word.
+        Should the counts differ (some letters are spaces too), words go one by one.
+        """
+        ids = self.encoding.encode_to_numpy(" " + " ".join(spelled), disallowed_special=()).astype(np.uint16)
+        cuts = (2 * np.flatnonzero(self.opens[ids])).tolist()
+        if len(cuts) == len(spelled):
+            raw = ids.tobytes()
+            return [raw[a:b] for a, b in zip(cuts, [*cuts[1:], len(raw)])]
+        return [np.array(self.encoding.encode_ordinary(" " + t), np.uint16).tobytes() for t in spelled]
+
     def measure(self, text: bytes, found: list[bytes]) -> tuple:
         """n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, script and the three measures."""
         of = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
@@ -93,8 +107,7 @@ class Fertility:
             return *basic, 0, script, None, None, None
         numbers = np.fromiter(map(self.number.__getitem__, found), np.int64, len(found))
         tokens = np.frombuffer(b"".join(map(self.tokens.__getitem__, numbers.tolist())), np.uint16)
-        uses = np.bincount(tokens)
-        uses = uses[uses > 0]
+        uses = np.unique(tokens, return_counts=True)[1]
         # The second term makes up for tokens that a short text had no room for.
         entropy = np.log2(len(tokens)) - (uses * np.log2(uses)).sum() / len(tokens) \
             + (len(uses) - 1) / (2 * len(tokens) * np.log(2))
@@ -123,7 +136,7 @@ def fertility(docs: DataFrame, carry: list[str], ranks: str, pieces: str, lang_c
               text_col: str) -> DataFrame:
     """Counts and fertility measures of every text, beside its language or script."""
     rows = docs.select(carried(docs, carry), docs[lang_col].cast("string").alias("lang"),
-                       docs[text_col].cast("string").alias("text"))
+                       text_beside(docs, carry, text_col))
     schema = with_doc(rows, "lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                             "n_repeat_words long, script string, chars_per_token double, byte_share double, "
                             "token_entropy double")
@@ -133,10 +146,10 @@ def fertility(docs: DataFrame, carry: list[str], ranks: str, pieces: str, lang_c
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                texts = utf8(part["text"])
-                found = [words(t) for t in texts]
+                read = utf8(texts(part, carry, text_col))
+                found = [words(t) for t in read]
                 model.learn(found)
-                results = zip(*map(model.measure, texts, found))
+                results = zip(*map(model.measure, read, found))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc"], part["lang"],
                      *(pa.array(x, pa.string() if f.dataType.typeName() == "string" else None)

@@ -27,7 +27,7 @@ from regstream.operators.ordering import positions
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a worker remembers, at some 200 bytes each.
-MEMO_WORDS = 800_000
+MEMO_WORDS = 400_000
 #: A word and punctuation after it, which the vocabulary's own rules always part here.
 STEM = re.compile(rb"(.*[a-z0-9])([^a-z0-9'\x80-\xff]+)", re.S)
 
