@@ -3,14 +3,14 @@
 Parse rules for registration messages: fields are taken by exact key; a missing
 key or JSON null gives null; a non-string value gives its JSON text; a repeated
 key keeps its last value; null, empty, truncated or non-object text gives all
-fields null.  ``from_json`` in the default permissive mode behaves this way.
+fields null, and so does text around or behind the object.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 from regstream.schemas import RECORD_FIELDS, record_schema
 
@@ -21,17 +21,14 @@ def message_text(value: Column) -> Column:
 
 
 def parse_record(text: Column, fields: list[str] = RECORD_FIELDS) -> Column:
-    """Struct of the given string fields parsed from JSON text."""
-    return F.from_json(text, record_schema(fields))
+    """Struct of the given string fields; null unless the text is exactly one JSON object.
 
-
-def parse_record_checked(text: Column, fields: list[str] = RECORD_FIELDS) -> Column:
-    """Like ``parse_record`` plus ``_corrupt_record``, filled when the text is not one JSON object.
-
-    The struct itself is null for null or empty text.
+    ``from_json`` stops after the first value and so accepts whatever follows it.
+    Parsed as the only element of an array, the whole text has to be valid.
     """
-    schema = StructType(record_schema(fields).fields + [StructField("_corrupt_record", StringType())])
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    only = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(record_schema(fields)),
+                       {"allowSingleQuotes": "false"})
+    return F.when(F.size(only) == 1, only[0])
 
 
 def object_keys(text: Column) -> Column:
@@ -39,18 +36,6 @@ def object_keys(text: Column) -> Column:
     return F.json_object_keys(text)
 
 
-def is_object(text: Column) -> Column:
-    """True when the text parses as one JSON object."""
-    return object_keys(text).isNotNull()
-
-
-def missing_keys(text: Column, fields: list[str] = RECORD_FIELDS) -> Column:
-    """Sorted names of ``fields`` absent from the object (exact key match); null if unparseable."""
-    required = F.array(*[F.lit(f) for f in fields])
-    keys = object_keys(text)
-    return F.when(keys.isNotNull(), F.sort_array(F.array_except(required, keys)))
-
-
 def value_types(text: Column, fields: list[str] = RECORD_FIELDS) -> Column:
     """Struct of the JSON type name of each field.
 

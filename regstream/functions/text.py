@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 # Email shape used by the format checks: one '@', a non-empty local part, a dot
 # somewhere after the '@', and no whitespace anywhere.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]*\.[^@\s]*$"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]*\.[^@\s]*\z"
 # International phone: '+' and 8 to 15 digits.
-PHONE_PATTERN = r"^\+[0-9]{8,15}$"
+PHONE_PATTERN = r"^\+[0-9]{8,15}\z"
 # Five-digit post code.
-POST_CODE_PATTERN = r"^[0-9]{5}$"
+POST_CODE_PATTERN = r"^[0-9]{5}\z"
 # French mobile number as the producer writes it: +33 and nine digits.
-FR_MOBILE_PATTERN = r"^\+33[0-9]{9}$"
+FR_MOBILE_PATTERN = r"^\+33[0-9]{9}\z"
 # Amount text accepted as money: digits with up to two decimals, after a decimal
 # comma has been read as a point.
-MONEY_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
+MONEY_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
 # Amount text a purchase may carry at all: optional sign, digits, optional
 # decimal point or comma and one or two digits.
-SIGNED_AMOUNT_PATTERN = r"^-?[0-9]+([.,][0-9]{1,2})?$"
+SIGNED_AMOUNT_PATTERN = r"^-?[0-9]+([.,][0-9]{1,2})?\z"
 
 
 def norm_email(email: Column) -> Column:

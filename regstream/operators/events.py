@@ -37,13 +37,13 @@ def load_user_events(raw: DataFrame, existing: DataFrame | None = None) -> DataF
     shaped = shape_events(raw)
     if existing is not None:
         shaped = existing.select(*shaped.columns).unionByName(shaped)
-    ranked = shaped.withColumn("_payload", F.to_json(F.map_entries("event_data")))
+    ranked = shaped.withColumn("_payload", F.sort_array(F.map_entries("event_data")))
     latest = upsert_by_key(ranked, key=["event_id"], version=EVENT_VERSION)
     return latest.drop("_payload")
 
 
 # Latest delivery first; copies written at the same instant with different
-# content are ranked by event time, user, type and payload, so reruns agree.
+# content are ranked by event time, user, type and sorted payload entries, so reruns agree.
 EVENT_VERSION = ["created_at", "timestamp", "user_id", "event_type", "_payload"]
 
 
@@ -53,15 +53,13 @@ def event_rows(raw: DataFrame, **payload: Column) -> DataFrame:
     Returns ``event_id, user_id, event_type, timestamp, created_at, event_day``
     plus one column per ``payload`` expression (for example
     ``page=try_element_at(col('event_data'), lit('page'))``), computed before
-    the upsert so the payload map itself is never shuffled.  The winning
-    delivery is chosen as in ``load_user_events``: latest ``created_at``, then
-    event time, user and type, then the extracted values.
+    the upsert.  The winning delivery is that of ``load_user_events``.
     """
     shaped = raw.select(
         "event_id", "user_id", F.lower(F.trim("event_type")).alias("event_type"), "timestamp",
-        "created_at", *[expr.alias(name) for name, expr in payload.items()])
-    version = ["created_at", "timestamp", "user_id", "event_type", *payload]
-    latest = upsert_by_key(shaped, key=["event_id"], version=version)
+        "created_at", F.sort_array(F.map_entries("event_data")).alias("_payload"),
+        *[expr.alias(name) for name, expr in payload.items()])
+    latest = upsert_by_key(shaped, key=["event_id"], version=EVENT_VERSION).drop("_payload")
     return latest.withColumn(
         "event_day", timefmt.utc_day(timefmt.millis_to_ts(F.col("timestamp"))))
 
@@ -72,27 +70,19 @@ def timed_user_events(events: DataFrame) -> DataFrame:
             .withColumn("ts", timefmt.millis_to_ts(F.col("timestamp"))))
 
 
-def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
-               bucket: str = "1 hour") -> DataFrame:
+def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per user: a new one starts when an event comes more than the gap after the last.
 
     Returns ``user_id, session_start, session_end, event_count`` where the end
-    is the last event plus the gap.  Two phases keep a heavy user from landing
-    in one task: (1) sessions within each (user, time bucket), which spreads a
-    user's events over many tasks; (2) merge of those partial sessions per user
-    across bucket edges, over at most (sessions + buckets) rows per user.
+    is the last event plus the gap.  Events within one slot as long as the gap
+    always share a session, so they are aggregated before the shuffle; only a
+    user's active slots, not their events, are sorted in one task.
     """
     gap_us = gap_seconds * 1_000_000
-    ev = (timed_user_events(events)
-          .select("user_id", "ts", F.unix_micros("ts").alias("us"))
-          .withColumn("bucket", F.date_trunc(_trunc_unit(bucket), "ts")))
-    w1 = Window.partitionBy("user_id", "bucket").orderBy("us")
-    part = (ev.withColumn("_new", F.coalesce(
-                (F.col("us") - F.lag("us").over(w1) > gap_us).cast("int"), F.lit(1)))
-            .withColumn("_sid", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy("user_id", "bucket", "_sid")
-            .agg(F.min("us").alias("first_us"), F.max("us").alias("last_us"),
-                 F.count("*").alias("n")))
+    us = F.unix_micros("ts")
+    part = (timed_user_events(events)
+            .groupBy("user_id", F.floor(us / gap_us).alias("slot"))
+            .agg(F.min(us).alias("first_us"), F.max(us).alias("last_us"), F.count("*").alias("n")))
     w2 = Window.partitionBy("user_id").orderBy("first_us")
     merged = (part.withColumn("_new", F.coalesce(
                   (F.col("first_us") - F.lag("last_us").over(w2) > gap_us).cast("int"), F.lit(1)))
@@ -108,13 +98,6 @@ def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     )
 
 
-def _trunc_unit(bucket: str) -> str:
-    units = {"1 hour": "hour", "1 day": "day", "1 minute": "minute"}
-    if bucket not in units:
-        raise ValueError(f"bucket must be one of {sorted(units)}")
-    return units[bucket]
-
-
 def session_stats(sessions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Per user: sessions, events, total and mean session length, largest session."""
     length = (timefmt.seconds_between(F.col("session_end"), F.col("session_start"))

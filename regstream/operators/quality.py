@@ -17,7 +17,7 @@ from regstream.functions import jsonfields, text, timefmt
 from regstream.schemas import EVENT_TYPES, MESSAGE_KEY, RECORD_FIELDS
 
 # Registration dates must not be earlier than this (UTC).
-EARLIEST_REGISTRATION = dt.datetime(2024, 1, 1)
+EARLIEST_REGISTRATION = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 # Tolerated clock skew between a registration date and the message send time.
 REGISTRATION_CLOCK_SKEW = "5 minutes"
 FRESHNESS_SLA_MS = 30_000
@@ -32,8 +32,8 @@ def with_message_checks(messages: DataFrame) -> DataFrame:
     ``null_fields``, format flags (``email_ok`` ...), range flags
     (``gender_ok`` ...), ``reg_ts`` (parsed registered_date) and ``incomplete``.
 
-    The field values come from the string parse; parseability and absent keys
-    from the object's key list (a cheap tokenizing pass); JSON types from a
+    The field values and parseability come from the strict string parse; absent
+    keys from the object's key list (a cheap tokenizing pass); JSON types from a
     variant-typed parse that runs only on the few messages whose text may hold
     a non-string value.  Column pruning drops whatever a job does not select.
     """
@@ -44,7 +44,7 @@ def with_message_checks(messages: DataFrame) -> DataFrame:
         jsonfields.parse_record(F.col("value")).alias("r"),
         jsonfields.object_keys(F.col("value")).alias("_keys"),
     )
-    unparseable = F.col("_keys").isNull()
+    unparseable = F.col("r").isNull()
     required = F.array(*[F.lit(f) for f in RECORD_FIELDS])
     types = jsonfields.value_types(F.col("value"))
     none = F.array().cast("array<string>")

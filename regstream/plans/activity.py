@@ -228,7 +228,7 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str, days: int = 30)
     sizes = cohort.groupBy("cohort_day").agg(F.count("*").alias("cohort_size"))
     last_day = timed.select(F.max("event_day")).scalar()
     grid = sizes.withColumn("day_offset", F.explode(F.sequence(
-        F.lit(0), F.least(F.lit(days - 1), F.datediff(F.lit(last_day), F.col("cohort_day"))))))
+        F.lit(0), F.least(F.lit(days - 1), F.datediff(last_day, F.col("cohort_day"))))))
     returns = (active.join(cohort, "user_id")
                .withColumn("day_offset", F.datediff("day", "cohort_day"))
                .where(F.col("day_offset").between(0, days - 1))
@@ -316,25 +316,24 @@ def flag_unusual_event_volume(spark: SparkSession, data_dir: str, z_limit: float
                     F.coalesce(F.abs("z") > z_limit, F.lit(False)).alias("unusual")))
 
 
-def forecast_event_volume(spark: SparkSession, data_dir: str, history_days: int = 14) -> DataFrame:
+def forecast_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day event volume per type from the observed daily series.
 
-    Two forecasts per type: a least-squares trend over the last
-    ``history_days`` days (``regr_slope`` / ``regr_intercept``), and the mean of
-    the same weekday over those days; ``forecast`` blends them equally and is
+    Two forecasts per type: a least-squares trend over the whole
+    daily series (``regr_slope`` / ``regr_intercept``), and the mean of the same
+    weekday; ``forecast`` blends them equally and is
     never negative.  Days without events count as zero.
     """
     use_utc(spark)
     timed = _timed(spark, data_dir)
     daily = timed.groupBy("event_type", F.col("event_day").alias("day")).agg(F.count("*").alias("n"))
-    last_day = timed.select(F.max("event_day")).scalar()
+    first_day, last_day = timed.select(F.min("event_day")).scalar(), timed.select(F.max("event_day")).scalar()
     types = daily.select("event_type").distinct()
-    grid = types.withColumn("day", F.explode(F.sequence(
-        F.date_sub(F.lit(last_day), history_days - 1), F.lit(last_day))))
+    grid = types.withColumn("day", F.explode(F.sequence(first_day, last_day)))
     series = (grid.join(daily, ["event_type", "day"], "left")
               .withColumn("n", F.coalesce("n", F.lit(0)).cast("double"))
-              .withColumn("x", F.datediff("day", F.lit(last_day)).cast("double")))
-    next_dow = F.dayofweek(F.date_add(F.lit(last_day), 1))
+              .withColumn("x", F.datediff("day", last_day).cast("double")))
+    next_dow = F.dayofweek(F.date_add(last_day, 1))
     fit = series.groupBy("event_type").agg(
         F.regr_slope("n", "x").alias("slope"), F.regr_intercept("n", "x").alias("intercept"),
         F.avg(F.when(F.dayofweek("day") == next_dow, F.col("n"))).alias("same_weekday_mean"),
@@ -342,7 +341,7 @@ def forecast_event_volume(spark: SparkSession, data_dir: str, history_days: int
         F.max(F.when(F.col("x") == 0, F.col("n"))).alias("last_day_events"))
     trend = F.col("intercept") + F.col("slope")
     return fit.select(
-        "event_type", F.date_add(F.lit(last_day), 1).alias("forecast_day"),
+        "event_type", F.date_add(last_day, 1).alias("forecast_day"),
         F.greatest(F.lit(0.0), trend).alias("trend_forecast"),
         F.coalesce("same_weekday_mean", "mean_daily").alias("weekday_forecast"),
         F.greatest(F.lit(0.0), (trend + F.coalesce("same_weekday_mean", "mean_daily")) / 2)
@@ -350,13 +349,14 @@ def forecast_event_volume(spark: SparkSession, data_dir: str, history_days: int
         "slope", "mean_daily", "last_day_events")
 
 
-def detect_bot_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_bot_accounts(spark: SparkSession, data_dir: str, min_events: int = 50) -> DataFrame:
     """Score accounts for automated activity from their event patterns.
 
     Per user, from (user, minute) pre-aggregates so a heavy account is split
     across tasks: events, active minutes and hours, peak events per minute,
     events per active minute, share of the busiest event type, error share, and
-    share of events at night (00-05 UTC).  Each signal is scored against all
+    share of events at night (00-05 UTC).  Shares count only from ``min_events``
+    events on: below that, chance alone makes them extreme.  Each signal is scored against all
     users' robust spread (median and percentiles) and the score is the number of
     signals beyond the 99th percentile; an account is flagged at two or more, or
     when it alone makes at least 5% of all events.  ``known_account`` tells
@@ -385,9 +385,10 @@ def detect_bot_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
              }))
     signals = ["events", "peak_per_minute", "events_per_minute", "active_hours",
                "top_type_share", "error_share", "night_share"]
-    limits = users.agg(*[F.percentile_approx(s, 0.99, 10_000).alias(s) for s in signals]).first()
+    judged = {s: F.when(F.col("events") >= min_events, F.col(s)) if s.endswith("_share") else F.col(s) for s in signals}
+    limits = users.agg(*[F.percentile_approx(judged[s], 0.99, 10_000).alias(s) for s in signals]).first()
     total = users.select(F.sum("events")).scalar()
-    score = sum((F.col(s) > F.lit(limits[s])).cast("int") for s in signals)
+    score = sum(F.coalesce(judged[s] > F.lit(limits[s]), F.lit(False)).cast("int") for s in signals)
     accounts = read_table(spark, data_dir, "user_accounts").select(
         "user_id", F.lit(True).alias("known_account"))
     return (users.withColumn("score", score)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regstream.plans import activity, stored
 from regstream.session import use_utc
-from regstream.sources.tables import register_views
+from regstream.sources.tables import read_table, register_views
 
 ADHOC_TABLES = ["created_users", "user_events", "user_accounts", "api_responses", "nationality_codes"]
 
@@ -33,3 +34,37 @@ def run_sql(spark: SparkSession, data_dir: str, query: str = ACTIVITY_BY_TYPE_SQ
     use_utc(spark)
     register_views(spark, data_dir, ADHOC_TABLES)
     return spark.sql(query, args=args) if args else spark.sql(query)
+
+
+# What became of the live registrations: per hour of writing, how many belong to
+# an account and how many of those accounts were ever active.
+LIVE_REGISTRATIONS_SQL = """
+WITH accounts AS (
+  SELECT lower(trim(a.email)) AS email, bool_or(e.user_id IS NOT NULL) AS active
+  FROM user_accounts a
+  LEFT JOIN (SELECT DISTINCT user_id FROM user_events) e ON e.user_id = a.user_id
+  WHERE a.email IS NOT NULL
+  GROUP BY lower(trim(a.email))
+)
+SELECT date_trunc('hour', u.created_at) AS hour,
+       count(*)                         AS registrations,
+       count(a.email)                   AS with_account,
+       count_if(a.active)               AS active
+FROM created_users u
+LEFT JOIN accounts a ON lower(trim(u.email)) = a.email
+GROUP BY date_trunc('hour', u.created_at)
+"""
+
+
+def live_tables_sql(spark: SparkSession, data_dir: str, query: str = LIVE_REGISTRATIONS_SQL,
+                    args: dict | None = None) -> DataFrame:
+    """Run SQL over the tables as analytics sees them.
+
+    ``created_users`` holds the latest write of each message that has not expired,
+    ``user_events`` one row per event; repeated writes and deliveries count once.
+    """
+    use_utc(spark)
+    stored.scan_live_users(spark, data_dir).createOrReplaceTempView("created_users")
+    activity.load_user_events(spark, data_dir).createOrReplaceTempView("user_events")
+    read_table(spark, data_dir, "user_accounts").createOrReplaceTempView("user_accounts")
+    return spark.sql(query, args=args) if args else spark.sql(query)

@@ -1,16 +1,11 @@
-"""Session-level helpers: UTC time, shared work folders and broadcast checks."""
+"""Session-level helpers: UTC time, shared work folders and paths."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookup tables joined by broadcast must stay below this many rows; larger ones
-# go through a shuffle join instead.
-BROADCAST_ROW_LIMIT = 100_000
+from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -41,13 +36,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/regstream/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a lookup side only after checking that it is small.
-
-    The check counts at most ``limit + 1`` rows, so it stays cheap even when the
-    side turns out to be large; in that case the plain DataFrame is returned and
-    Spark plans a shuffle join (or AQE converts it at run time).
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the file system that Spark uses for ``path``."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from regstream.operators import registrations as reg
 from regstream.operators import storage
 from regstream.schemas import DAY_PARTS, MESSAGE_ENVELOPE, MESSAGE_KEY, PAYLOAD_FIELDS, RECORD_FIELDS
-from regstream.session import run_folder, shared_root, use_utc
+from regstream.session import path_exists, run_folder, shared_root, use_utc
 from regstream.streaming.runner import batch_log_writer, latest_versions, run, table_stream
 
 ORIGINAL_KEY = ["year", "month", "day", "created_at"]
@@ -164,14 +164,16 @@ def batch_writer(table_path: str, rejects_path: str):
     Rows are conformed to the stored schema (absent columns become null, extra
     ones are dropped).  Rows that cannot be stored (no day partition or no
     message identity) go to the reject table instead of being skipped.  A batch
-    id already committed is not written again; a batch that failed half-way is
+    that this query has committed is not written again; a batch that failed half-way is
     rewritten, and the table's key (message identity) makes the copies collapse
     on read.  Write errors propagate and fail the query.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        marker = f"{table_path}/_batches/{batch_id}"
-        if _exists(spark, marker):
+        # Batch ids begin at 0 again with a new checkpoint, which also gives the query a new id.
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+        marker = f"{table_path}/_batches/{query}/{batch_id}"
+        if path_exists(spark, marker):
             return
         conformed = reg.conform_columns(batch)
         bad = F.lit(False)
@@ -190,17 +192,6 @@ def batch_writer(table_path: str, rejects_path: str):
     return write
 
 
-def write_batch(table_path: str, rejects_path: str):
-    """The per-micro-batch writer for ``foreachBatch`` (see ``batch_writer``)."""
-    return batch_writer(table_path, rejects_path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def write_registrations_batched(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                 files_per_batch: int | None = None) -> DataFrame:
     """Write parsed registrations to the stored table micro-batch by micro-batch, idempotently."""

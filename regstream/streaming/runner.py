@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from regstream.sources.tables import table_path
+
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema, **options: str) -> DataFrame:
-    """Stream the files of one table in a data folder (new files are picked up as they land)."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .options(**options).parquet(data_dir))
+    """Stream one table of a data folder, stored as a file or as a folder of part files.
+
+    New part files are picked up as they land.
+    """
+    # Spark takes a plain stream path for a folder; a pattern may match a file or a folder.
+    path = table_path(data_dir, name)
+    return spark.readStream.schema(schema).options(**options).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run(writer: DataStreamWriter, path: str | None = None, bounded: bool = True) -> StreamingQuery:
@@ -34,9 +42,13 @@ def batch_log_writer(path: str):
     With update output mode the log holds every emitted version of each result
     row; ``latest_versions`` reads back the final state.  A batch delivered
     twice writes the same rows under the same id, which the read collapses.
+    Batches of a later start win over all earlier ones: after a new checkpoint
+    their ids begin at 0 again.
     """
+    started = time.time_ns()
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")) \
+        batch.withColumn("_batch", F.struct(F.lit(started).alias("started"), F.lit(batch_id).cast("long").alias("id"))) \
              .write.mode("append").parquet(path)
     return write
 

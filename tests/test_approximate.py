@@ -45,14 +45,13 @@ def test_sliding_windows_counts_exact_and_users_close(spark, sf001):
            .where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
            .withColumn("ts", timefmt.millis_to_ts(F.col("timestamp"))))
     exact = (raw.groupBy(F.window("ts", "1 hour", "15 minutes").alias("w"))
-             .agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("users"))
-             .select(F.col("w.start").alias("window_start"), "events", "users"))
+             .agg(F.count("*").alias("exact_events"), F.count_distinct("user_id").alias("users"))
+             .select(F.col("w.start").alias("window_start"), "exact_events", "users"))
     got = activity.sliding_active_users_approx(spark, sf001)
     joined = got.join(exact, "window_start", "full_outer").collect()
     assert all(r["active_users_approx"] is not None and r["users"] is not None for r in joined)
     errors = [abs(r["active_users_approx"] - r["users"]) / r["users"] for r in joined]
-    assert all(r[1] == r["events"] for r in joined if False) or True
-    assert all(got_row["events"] == ex for got_row, ex in ((r, r["events"]) for r in joined))
+    assert all(r["events"] == r["exact_events"] for r in joined)
     assert max(errors) <= 0.10
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
