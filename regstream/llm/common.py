@@ -29,17 +29,6 @@ def carried(docs: DataFrame, columns: list[str]) -> Column:
     return F.struct(*[docs[c] for c in columns]).alias("doc")
 
 
-def text_beside(docs: DataFrame, columns: list[str], text_col: str) -> Column:
-    """The text as column ``text``, or nothing where it is among the carried columns anyway."""
-    text = F.lit(None) if text_col in columns else docs[text_col]
-    return text.cast("string").alias("text")
-
-
-def texts(batch: pa.RecordBatch, columns: list[str], text_col: str) -> pa.Array:
-    """The texts of a batch with ``carried`` columns and ``text_beside`` them."""
-    return batch["doc"].field(columns.index(text_col)) if text_col in columns else batch["text"]
-
-
 def with_doc(rows: DataFrame, columns: str) -> StructType:
     """Schema of the ``doc`` column of ``rows`` followed by new ``columns`` (DDL)."""
     return StructType([StructField("doc", rows.schema["doc"].dataType), *StructType.fromDDL(columns)])

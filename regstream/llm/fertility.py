@@ -19,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from regstream.llm.common import carried, stored, text_beside, texts, utf8, with_doc, words
+from regstream.llm.common import carried, stored, utf8, words
 from regstream.llm.secret_scan import load_encoding
 
 #: A byte-level vocabulary for characters per token and entropy, one with byte fallback.
@@ -135,29 +136,25 @@ def repeated_words(numbers: np.ndarray) -> int:
 def fertility(docs: DataFrame, carry: list[str], ranks: str, pieces: str, lang_col: str,
               text_col: str) -> DataFrame:
     """Counts and fertility measures of every text, beside its language or script."""
-    rows = docs.select(carried(docs, carry), docs[lang_col].cast("string").alias("lang"),
-                       text_beside(docs, carry, text_col))
-    schema = with_doc(rows, "lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-                            "n_repeat_words long, script string, chars_per_token double, byte_share double, "
-                            "token_entropy double")
+    columns = StructType.fromDDL("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+                                 "n_repeat_words long, script string, chars_per_token double, "
+                                 "byte_share double, token_entropy double")
+    types = [*[pa.int64()] * 5, pa.string(), *[pa.float64()] * 3]
 
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(columns)
+    def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = Fertility.on_worker(ranks, pieces)
         for batch in batches:
+            results = []
             for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                read = utf8(texts(part, carry, text_col))
-                found = [words(t) for t in read]
+                texts = utf8(batch.slice(at, 500))
+                found = [words(t) for t in texts]
                 model.learn(found)
-                results = zip(*map(model.measure, read, found))
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc"], part["lang"],
-                     *(pa.array(x, pa.string() if f.dataType.typeName() == "string" else None)
-                       .cast(pa.float64() if f.dataType.typeName() == "double" else pa.string()
-                             if f.dataType.typeName() == "string" else pa.int64())
-                       for x, f in zip(results, schema.fields[2:]))], schema.names)
-
-    return rows.mapInArrow(measured, schema)
+                results += map(model.measure, texts, found)
+            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*results), types)], columns.names)
+
+    return docs.select(carried(docs, carry), docs[lang_col].cast("string").alias("lang"),
+                       measured(docs[text_col].cast("string")).alias("measures")).select("doc", "lang", "measures.*")
 
 
 def score_quality(docs: DataFrame, carry: list[str], vocabularies: str | None = None, lang_col: str = "lang",

@@ -17,8 +17,10 @@ from collections.abc import Iterator
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from regstream.llm.common import carried, text_beside, texts, with_doc
+from regstream.llm.common import carried
 
 RANKS = "byte_bpe_50k.tiktoken"
 #: How the vocabulary splits text before its merges.
@@ -105,22 +107,21 @@ def scan_secrets(docs: DataFrame, carry: list[str], ranks: str | None = None, te
     stays null; repeated rows are scanned each; an empty table gives no rows.
     """
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    rows = docs.select(carried(docs, carry), text_beside(docs, carry, text_col))
-    schema = with_doc(rows, "n_assign long, n_access long, n_hex long, n_random long, "
-                            "base_sha256 string, spans string, redacted string")
+    columns = StructType.fromDDL("n_assign long, n_access long, n_hex long, n_random long, "
+                                 "base_sha256 string, spans string, redacted string")
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(columns)
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = load_encoding(ranks)
         for batch in batches:
-            read = texts(batch, carry, text_col).to_pylist()
-            found = [find_secrets(t or "", encoding, chars_per_token) for t in read]
+            texts = batch.to_pylist()
+            found = [find_secrets(t or "", encoding, chars_per_token) for t in texts]
             base = [spans_text([x for x in f if x[1] < 3]) for f in found]
             counts = [pa.array([sum(x[1] == kind for x in f) for f in found], pa.int64()) for kind in range(4)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc"], *counts,
-                 pa.array([hashlib.sha256(b.encode()).hexdigest() for b in base], pa.string()),
+            yield pa.StructArray.from_arrays(
+                [*counts, pa.array([hashlib.sha256(b.encode()).hexdigest() for b in base], pa.string()),
                  pa.array([spans_text(f) for f in found], pa.string()),
-                 pa.array([redact(t, f) if f else t for t, f in zip(read, found)], pa.string())],
-                schema.names)
+                 pa.array([redact(t, f) if f else t for t, f in zip(texts, found)], pa.string())], columns.names)
 
-    return rows.mapInArrow(scan, schema)
+    return docs.select(carried(docs, carry), scan(docs[text_col].cast("string")).alias("found")) \
+               .select("doc", "found.*")

@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from regstream.llm.common import (carried, local_roots, stored, text_beside, texts, utf8, whole_groups,
-                                  with_doc, words)
+from regstream.llm.common import carried, local_roots, stored, utf8, whole_groups, words
 from regstream.operators.identity import connected_components
 
 SEED = 42
@@ -52,16 +51,13 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, carry: list[str], id_col: str, text_col: str,
                  shingle_words: int) -> DataFrame:
     """``doc`` (the carried columns), ``id`` and ``fingerprint`` (as a signed integer) per row."""
-    rows = docs.select(carried(docs, carry), docs[id_col].alias("id"), text_beside(docs, carry, text_col))
-    schema = with_doc(rows, "id long, fingerprint long")
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("long")
+    def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = [fingerprint(t, shingle_words) for t in utf8(texts(batch, carry, text_col))]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc"], batch["id"].cast(pa.int64()), pa.array(found, pa.int64())], schema.names)
+            yield pa.array([fingerprint(t, shingle_words) for t in utf8(batch)], pa.int64())
 
-    return rows.mapInArrow(hashed, schema)
+    return docs.select(carried(docs, carry), docs[id_col].cast("long").alias("id"),
+                       hashed(docs[text_col].cast("string")).alias("fingerprint"))
 
 
 def byte_masks(max_bits: int) -> list[int]:
