@@ -32,6 +32,8 @@ MEMO_WORDS = 250_000
 #: Half-width of a band: this many median absolute deviations, and at least this far.
 SPREADS = 6.0
 LEAST_WIDTH = {"chars_per_token": 0.15, "byte_share": 0.05, "token_entropy": 0.75}
+#: Parts that the texts of one language are dealt into where they meet its medians.
+PARTS = 256
 
 SYMBOLS = list(b"#*$%&|<>")
 SPACES = list(b" \t\n\v\f\r")
@@ -184,7 +186,9 @@ def score_quality(docs: DataFrame, carry: list[str], vocabularies: str | None =
     names = list(LEAST_WIDTH)
     usual = measures.where("NOT base_failed").select("writing", *names)
     middle = usual.groupBy("writing").agg(*[F.percentile_approx(n, 0.5, 1000).alias(f"{n}_mid") for n in names])
-    spread = usual.join(middle, "writing").groupBy("writing").agg(
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(PARTS)).cast("int")
+    middles = middle.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    spread = usual.withColumn("part", part).join(middles, ["writing", "part"]).groupBy("writing").agg(
         *[F.first(f"{n}_mid").alias(f"{n}_mid") for n in names],
         *[F.percentile_approx(F.abs(F.col(n) - F.col(f"{n}_mid")), 0.5, 1000).alias(f"{n}_off") for n in names])
     bands = spread.select("writing", *[
