@@ -37,9 +37,13 @@ def load_user_events(raw: DataFrame, existing: DataFrame | None = None) -> DataF
     shaped = shape_events(raw)
     if existing is not None:
         shaped = existing.select(*shaped.columns).unionByName(shaped)
+    return latest_events(shaped)
+
+
+def latest_events(shaped: DataFrame) -> DataFrame:
+    """The winning delivery of every event."""
     ranked = shaped.withColumn("_payload", F.sort_array(F.map_entries("event_data")))
-    latest = upsert_by_key(ranked, key=["event_id"], version=EVENT_VERSION)
-    return latest.drop("_payload")
+    return upsert_by_key(ranked, key=["event_id"], version=EVENT_VERSION).drop("_payload")
 
 
 # Latest delivery first; copies written at the same instant with different
@@ -70,24 +74,39 @@ def timed_user_events(events: DataFrame) -> DataFrame:
             .withColumn("ts", timefmt.millis_to_ts(F.col("timestamp"))))
 
 
+def slot_of(ts: Column, gap_seconds: int = SESSION_GAP_SECONDS) -> Column:
+    """Number of the time slot, as long as the session gap, that a timestamp lies in."""
+    return F.floor(F.unix_micros(ts) / (gap_seconds * 1_000_000))
+
+
+def session_slots(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Each user's active slots with the number of the session that they belong to.
+
+    Events within one slot always share a session, so jobs that follow events
+    through sessions join them on (user, slot): a heavy user is spread over as
+    many keys as they have slots.  Returns ``user_id, slot, session`` and the
+    slot's ``first_us``, ``last_us`` and event count ``n``.
+    """
+    us = F.unix_micros("ts")
+    slots = (timed.groupBy("user_id", slot_of(F.col("ts"), gap_seconds).alias("slot"))
+             .agg(F.min(us).alias("first_us"), F.max(us).alias("last_us"), F.count("*").alias("n")))
+    w = Window.partitionBy("user_id").orderBy("slot")
+    apart = F.col("first_us") - F.lag("last_us").over(w) > gap_seconds * 1_000_000
+    return (slots.withColumn("_new", F.coalesce(apart.cast("int"), F.lit(1)))
+            .withColumn("session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .drop("_new"))
+
+
 def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per user: a new one starts when an event comes more than the gap after the last.
 
     Returns ``user_id, session_start, session_end, event_count`` where the end
-    is the last event plus the gap.  Events within one slot as long as the gap
-    always share a session, so they are aggregated before the shuffle; only a
-    user's active slots, not their events, are sorted in one task.
+    is the last event plus the gap.  Events are aggregated per slot before the
+    shuffle; only a user's active slots, not their events, are sorted in one task.
     """
     gap_us = gap_seconds * 1_000_000
-    us = F.unix_micros("ts")
-    part = (timed_user_events(events)
-            .groupBy("user_id", F.floor(us / gap_us).alias("slot"))
-            .agg(F.min(us).alias("first_us"), F.max(us).alias("last_us"), F.count("*").alias("n")))
-    w2 = Window.partitionBy("user_id").orderBy("first_us")
-    merged = (part.withColumn("_new", F.coalesce(
-                  (F.col("first_us") - F.lag("last_us").over(w2) > gap_us).cast("int"), F.lit(1)))
-              .withColumn("_sid", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
-              .groupBy("user_id", "_sid")
+    merged = (session_slots(timed_user_events(events), gap_seconds)
+              .groupBy("user_id", "session")
               .agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"),
                    F.sum("n").alias("event_count")))
     return merged.select(

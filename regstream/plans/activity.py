@@ -218,6 +218,78 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("rate", F.try_divide(F.col("users"), first)))
 
 
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves from page to page within sessions, with entries (from null) and exits (to null).
+
+    Views are put in order per (user, slot); only the first and last page of each
+    slot are then put in order per session, so no task sorts a heavy user's views.
+    """
+    use_utc(spark)
+    shared_root(spark)
+    timed = (ev.timed_user_events(event_table(spark, data_dir, "page"))
+             .select("event_id", "user_id", "event_type", "ts", "page")
+             .withColumn("slot", ev.slot_of(F.col("ts"))).checkpoint())
+    views = timed.where((F.col("event_type") == "page_view") & F.col("page").isNotNull())
+    order = F.struct("ts", "event_id")
+    in_slot = Window.partitionBy("user_id", "slot").orderBy("ts", "event_id")
+    within = (views.select("user_id", F.col("page").alias("from_page"), F.lead("page").over(in_slot).alias("to_page"))
+              .where(F.col("to_page").isNotNull()))
+    in_session = Window.partitionBy("user_id", "session").orderBy("slot")
+    ends = (views.groupBy("user_id", "slot")
+            .agg(F.min_by("page", order).alias("first_page"), F.max_by("page", order).alias("last_page"))
+            .join(ev.session_slots(timed).select("user_id", "slot", "session"), ["user_id", "slot"])
+            .withColumn("before", F.lag("last_page").over(in_session))
+            .withColumn("after", F.lead("first_page").over(in_session)))
+    arrivals = ends.select("user_id", F.col("before").alias("from_page"), F.col("first_page").alias("to_page"))
+    exits = ends.where(F.col("after").isNull()).select("user_id", F.col("last_page").alias("from_page"),
+                                                       F.col("after").alias("to_page"))
+    return (within.unionByName(arrivals).unionByName(exits)
+            .groupBy("from_page", "to_page", "user_id").agg(F.count("*").alias("n"))
+            .groupBy("from_page", "to_page")
+            .agg(F.sum("n").alias("transitions"), F.count("*").alias("users")))
+
+
+def session_funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that reach page view, then cart, then purchase, by what brought the session.
+
+    The channel is that of the session's earliest event with a referrer or a search
+    query.  Each step joins its events on (user, slot) with the time at which the
+    session reached the step before.
+    """
+    use_utc(spark)
+    shared_root(spark)
+    given = [F.when(F.trim(key) != "", F.struct("ts", F.lit(rank).alias("rank"), F.lit(channel).alias("channel")))
+             for rank, (key, channel) in enumerate([("referrer", "referrer"), ("query", "search")])]
+    timed = (ev.timed_user_events(event_table(spark, data_dir, "referrer", "query"))
+             .select("user_id", "event_type", "ts", F.coalesce(*given).alias("brought"))
+             .withColumn("slot", ev.slot_of(F.col("ts"))).checkpoint())
+    signs = timed.groupBy("user_id", "slot").agg(
+        F.min("brought").alias("brought"),
+        F.min(F.when(F.col("event_type") == "page_view", F.col("ts"))).alias("viewed"))
+    session = ["user_id", "session"]
+    whole = Window.partitionBy(*session)
+    slots = (ev.session_slots(timed).select(*session, "slot").join(signs, ["user_id", "slot"])
+             .select(*session, "slot", F.min("viewed").over(whole).alias("viewed"),
+                     F.coalesce(F.min("brought").over(whole)["channel"], F.lit("none")).alias("channel")))
+
+    def reached(event_type: str, known: DataFrame, since: str, name: str) -> DataFrame:
+        return (timed.where(F.col("event_type") == event_type).select("user_id", "slot", "ts")
+                .join(known.where(F.col(since).isNotNull()), ["user_id", "slot"])
+                .where(F.col("ts") >= F.col(since)).groupBy(*session).agg(F.min("ts").alias(name)))
+
+    carted = reached("add_to_cart", slots, "viewed", "carted")
+    slots = slots.join(carted, session, "left")
+    bought = reached("purchase", slots, "carted", "bought")
+    steps = ["page_view", "add_to_cart", "purchase"]
+    counts = (slots.select(*session, "channel", "viewed", "carted").distinct().join(bought, session, "left")
+              .groupBy("channel").agg(*[F.count(c).alias(s) for c, s in zip(["viewed", "carted", "bought"], steps)]))
+    rows = F.array(*[F.struct(F.lit(i).alias("step_no"), F.lit(s).alias("step"), F.col(s).alias("sessions"))
+                     for i, s in enumerate(steps, 1)])
+    return (counts.select("channel", "page_view", F.inline(rows))
+            .select("channel", "step_no", "step", "sessions",
+                    F.try_divide("sessions", "page_view").alias("rate")))
+
+
 def signup_cohort_retention(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """For each day's new sign-ups, how many were active again on each of the next days."""
     use_utc(spark)

@@ -106,7 +106,7 @@ def find_duplicate_registrations(spark: SparkSession, data_dir: str) -> DataFram
             .agg(F.count("*").alias("copies"),
                  F.min("timestamp").alias("first_offset_ts"),
                  F.max("timestamp").alias("last_offset_ts"),
-                 (F.count_distinct(payload) == 1).alias("same_payload"))
+                 (F.count_distinct(F.md5(payload)) == 1).alias("same_payload"))
             .where(F.col("copies") >= 2))
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from regstream.functions import text
 from regstream.operators import registrations as reg
@@ -153,21 +154,19 @@ def create_table_as(spark: SparkSession, data_dir: str, name: str | None = None,
     return storage.create_table_as(result, name, run_folder(spark, name), replace=replace)
 
 
-def _whole_row(df: DataFrame) -> list:
-    """Columns of a row in a form that can be grouped (maps become sorted entry arrays)."""
-    from pyspark.sql.types import MapType
-
-    cols = []
+def _row_digest(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes that tell whole rows apart, so that none has to be shuffled."""
+    values = []
     for f in df.schema.fields:
         c = F.col(f.name)
-        if isinstance(f.dataType, MapType):
-            c = F.sort_array(F.map_entries(c))
-        cols.append(c.alias(f.name))
-    return cols
+        is_map = isinstance(f.dataType, MapType)
+        # A hash passes over nulls, so where they are is hashed as well.
+        values += [c.isNull(), F.to_json(F.sort_array(F.map_entries(c))) if is_map else c]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"digest{seed}") for seed in range(2)]
 
 
 def _table_counts(name: str, df: DataFrame, key: list[str]) -> DataFrame:
-    distinct_rows = df.select(*_whole_row(df)).distinct().select(F.count("*").alias("d"))
+    distinct_rows = df.select(*_row_digest(df)).distinct().select(F.count("*").alias("d"))
     # count(DISTINCT a, b, ...) skips rows where any key column is null.
     counts = df.agg(F.count("*").alias("rows"),
                     F.count_distinct(*[F.col(k) for k in key]).alias("distinct_keys"))

@@ -27,21 +27,26 @@ def unique_timed_events(events: DataFrame, delay: str) -> DataFrame:
 
 def ingest_user_events_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               delay: str = "24 hours") -> DataFrame:
-    """Normalise raw events, drop redeliveries within ``delay`` and append to the event table.
+    """Normalise raw events, drop repeated rows within ``delay`` and append to the event table.
 
-    The event time for deduplication is the ingest time; the table is
-    partitioned by event day; the checkpoint makes a restart add no rows.
+    Later deliveries of an event are stored too, and reading the table keeps the
+    latest of each, by the rule of the batch table.  The event time for
+    deduplication is the ingest time; the table is partitioned by event day; the
+    checkpoint makes a restart add no rows.
     """
     use_utc(spark)
     out_dir = out_dir or run_folder(spark, "ingest-events")
+    content = F.to_json(F.struct("user_id", "event_type", "timestamp", F.unix_micros("created_at").alias("created"),
+                                 F.sort_array(F.map_entries("event_data")).alias("entries")))
     unique = (ev.shape_events(event_stream(spark, data_dir))
+              .withColumn("copy", F.md5(content))
               .withWatermark("created_at", delay)
-              .dropDuplicatesWithinWatermark(["event_id"])
+              .dropDuplicatesWithinWatermark(["event_id", "copy"])
               .select(*USER_EVENTS_TABLE_COLUMNS))
     writer = unique.writeStream.format("parquet").outputMode("append") \
         .option("checkpointLocation", f"{out_dir}/_checkpoint").partitionBy("event_day")
     run(writer, f"{out_dir}/user_events")
-    return spark.read.schema(unique.schema).parquet(f"{out_dir}/user_events") \
+    return ev.latest_events(spark.read.schema(unique.schema).parquet(f"{out_dir}/user_events")) \
         .select(*USER_EVENTS_TABLE_COLUMNS)
 
 

@@ -62,3 +62,11 @@ def test_stateful_streams_restart_without_changes(spark, sf001):
         again = job(spark, sf001, out_dir=out)
         assert again.count() == rows, job.__name__
         assert sorted(map(tuple, again.collect())) == sorted(map(tuple, snapshot)), job.__name__
+
+
+def test_event_stream_equals_event_table_where_ids_are_reused(spark, data_root):
+    odd = f"{data_root}/odd"
+    same = ["event_id", "user_id", "event_type", "timestamp", "event_day"]
+    streamed, table = es.ingest_user_events_stream(spark, odd), activity.load_user_events(spark, odd)
+    assert streamed.count() == table.count()
+    assert streamed.select(same).exceptAll(table.select(same)).count() == 0
