@@ -58,9 +58,9 @@ class Element:
         self.inline = []
         if text.strip(" "):
             lines = [x.strip(" ").replace(BLANK, " ").rstrip() for x in text.split(BREAK)]
-            while not lines[0]:
+            while lines and not lines[0]:
                 del lines[0]
-            while not lines[-1]:
+            while lines and not lines[-1]:
                 del lines[-1]
             self.add(lines, False)
 
