@@ -23,12 +23,14 @@ SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "p
 BLOCKS = SPACED | {"html", "body", "div", "article", "section", "nav", "header", "footer", "main", "aside", "form",
                    "fieldset", "address", "details", "summary", "figcaption", "li", "dt", "dd", "tr", "td", "th",
                    "thead", "tbody", "tfoot", "caption", "hr", "option", "select"}
-HIDDEN = {"head", "title", "script", "style", "template", "noscript", "datalist", "iframe", "object", "svg", "textarea"}
+HIDDEN = {"head", "title", "script", "style", "template", "noscript", "datalist", "iframe", "object", "svg"}
 IN_HEAD = {"title", "meta", "link", "script", "style", "base", "template", "noscript"}
 #: Open elements that a start tag ends, and those behind which it does not look for them.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "td": {"td", "th"},
         "th": {"td", "th"}, "tr": {"tr"}} | dict.fromkeys(("thead", "tbody", "tfoot"), {"thead", "tbody", "tfoot", "tr"})
 SCOPES = {"ul", "ol", "dl", "table", "select"}
+#: Elements whose content belongs to them and not to a row or table around them.
+HOLDERS = SCOPES - {"table"} | {"td", "th", "caption"}
 UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 #: Stand-ins that keep the blanks and line ends of preformatted text from being joined.
@@ -38,13 +40,15 @@ WIDEST = 40
 
 
 class Element:
-    __slots__ = ("tag", "hidden", "literal", "inline", "lines", "gap", "cells", "rows", "items")
+    __slots__ = ("tag", "hidden", "literal", "within", "inline", "lines", "gap", "cells", "rows", "items")
 
     def __init__(self, tag: str, parent: Element | None, attrs: dict):
         self.tag = tag
         self.hidden = (tag in HIDDEN or "hidden" in attrs or bool(UNSEEN.search(attrs.get("style") or ""))
                        or parent is not None and parent.hidden)
-        self.literal = tag == "pre" or parent is not None and parent.literal
+        self.literal = tag in ("pre", "textarea") or parent is not None and parent.literal
+        # The row or table that cells and rows in this element belong to.
+        self.within = tag if tag in ("tr", "table") else "" if tag in HOLDERS or parent is None else parent.within
         self.inline: list[str] = []
         self.lines: list[str] = []
         self.gap = False  # whether the last block wants a blank line behind it
@@ -86,7 +90,7 @@ class Layout(HTMLParser):
             self.end("p", SCOPES | {"td", "th", "li"})
         for ended in ENDS.get(tag, ()):
             self.end(ended, SCOPES)
-        if tag in ("td", "th") and not any(e.tag == "tr" for e in self.stack[-2:]):
+        if tag in ("td", "th") and self.stack[-1].within != "tr":
             self.open("tr", {})
         top = self.stack[-1]
         if tag == "br":
@@ -127,25 +131,30 @@ class Layout(HTMLParser):
         tag = element.tag
         if element.hidden:
             return
-        if tag not in BLOCKS and not element.lines:
-            parent.inline += element.inline
-            return
-        element.flush()
         if tag in ("td", "th"):
+            element.flush()
             parent.cells.append(element.lines)
-        elif tag == "tr" and element.cells:
-            parent.rows.append(element.cells)
-        elif tag in ("thead", "tbody", "tfoot") and element.rows:
+            return
+        if tag == "tr":
+            if element.cells:
+                parent.rows.append(element.cells)
+        elif tag in ("thead", "tbody", "tfoot") or element.within and tag != "table":
+            parent.cells += element.cells
             parent.rows += element.rows
-        else:
-            lines = element.lines + aligned(element.rows)
-            if tag == "li" and lines:
-                parent.items += 1
-                mark = f"{parent.items}. " if parent.tag == "ol" else "- "
-                lines = [mark + lines[0], *(" " * len(mark) + x if x else x for x in lines[1:])]
-            parent.flush()
-            # A list inside an item follows its text directly.
-            parent.add(lines, tag in SPACED and not (tag in ("ul", "ol") and parent.tag == "li"))
+            element.rows = []
+        if tag not in BLOCKS and not element.lines and not element.rows:
+            parent.inline += element.inline
+            return
+        element.flush()
+        # Text of a row or table outside its cells stands before the table.
+        lines = element.lines + aligned(element.rows)
+        if tag == "li" and lines:
+            parent.items += 1
+            mark = f"{parent.items}. " if parent.tag == "ol" else "- "
+            lines = [mark + lines[0], *(" " * len(mark) + x if x else x for x in lines[1:])]
+        parent.flush()
+        # A list inside an item follows its text directly.
+        parent.add(lines, tag in SPACED and not (tag in ("ul", "ol") and parent.tag == "li"))
 
     def text(self) -> str:
         """Lay out what is still open and return the page."""
