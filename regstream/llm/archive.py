@@ -36,20 +36,22 @@ def derive(source: dict) -> list[dict]:
     """The metadata and the conversion record of one response."""
     head, _, body = (source["block"] or b"").partition(b"\r\n\r\n")
     status, *headers = head.decode("latin-1").split("\r\n")
-    fields = dict(reversed([(k.strip().lower(), v.strip()) for k, _, v in (h.partition(":") for h in headers)]))
-    content_type = fields.get("content-type", "text/html")
+    fields = [(k.strip().lower(), v.strip()) for k, _, v in (h.partition(":") for h in headers)]
+    content_type = dict(reversed(fields)).get("content-type", "text/html")
     text = decoded(body, content_type)
     if MARKUP.search(content_type):
         text = visible_text(text)
-    kept = {"source-digest": source["payload_digest"] or digest(body), "source-length": len(body),
-            "http-status": status} | {f"http-{k}": v for k, v in fields.items()}
+    source_digest = source["payload_digest"] or digest(body)
+    # A list, since headers such as Set-Cookie may come several times.
+    kept = [("source-digest", source_digest), ("source-length", len(body)), ("http-status", status),
+            *((f"http-{k}", v) for k, v in fields)]
     # Record ids follow from the source's, so a repeated run derives the same records.
     metadata_id, text_id = (f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source['record_id']} {kind}')}>"
                             for kind in ("metadata", "conversion"))
     shared = {"refers_to": source["record_id"], "target_uri": source["target_uri"], "date": source["date"],
-              "source_digest": kept["source-digest"]}
+              "source_digest": source_digest}
     blocks = [("metadata", metadata_id, text_id, "application/warc-fields",
-               "".join(f"{k}: {v}\r\n" for k, v in kept.items())),
+               "".join(f"{k}: {v}\r\n" for k, v in kept)),
               ("conversion", text_id, metadata_id, "text/plain; charset=utf-8", text)]
     return [shared | {"type": kind, "record_id": own, "concurrent_to": other, "content_type": form, "block": block,
                       "block_digest": digest(block.encode())} for kind, own, other, form, block in blocks]
