@@ -61,8 +61,8 @@ def looks_random(text: str, encoding: tiktoken.Encoding, chars_per_token: float)
 def find_secrets(text: str, encoding: tiktoken.Encoding, chars_per_token: float = 2.0) -> list[tuple[int, int, int]]:
     """(start, kind, end) of each secret in order; ends are exclusive, kinds index ``KINDS``.
 
-    Matches of one kind never overlap.  A random string inside another kind's match
-    is not reported again.
+    Matches of one kind never overlap.  A random string that lies wholly inside
+    another kind's match is not reported again.
     """
     found = []
     lowered = text.lower()
@@ -75,7 +75,7 @@ def find_secrets(text: str, encoding: tiktoken.Encoding, chars_per_token: float
     plain = list(found)
     for m in runs:
         if m.end() - m.start() >= SHORTEST_RANDOM and looks_random(m[0], encoding, chars_per_token) \
-                and not any(start < m.end() and m.start() < end for start, _, end in plain):
+                and not any(start <= m.start() and m.end() <= end for start, _, end in plain):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 
