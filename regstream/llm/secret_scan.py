@@ -36,6 +36,8 @@ NAMES = ("passw", "secret", "token", "apikey", "api_key")
 #: Unbroken strings; every hexadecimal match lies within one.
 LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 SHORTEST_RANDOM = 20
+#: Letters in a row that tell keys from words, in strings without a digit.
+LETTERS = re.compile(r"[A-Za-z]{8,}")
 #: Digests (MD5 to SHA-512 in hexadecimal), UUIDs and plain numbers.
 KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}"
                    r"|[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_+/=-]+)")
@@ -51,11 +53,15 @@ def load_encoding(path: str) -> tiktoken.Encoding:
 def looks_random(text: str, encoding: tiktoken.Encoding, chars_per_token: float) -> bool:
     """Whether letters and digits need more tokens than any writing would.
 
-    Strings of letters alone are words, however long or foreign, and are not tested.
+    Without a digit, a string may be a name or path of short words, whose separators
+    take a token each.  There only long runs of letters count, and they must make up
+    half of the string.
     """
-    if KNOWN.fullmatch(text) or not re.search("[0-9]", text):
+    if KNOWN.fullmatch(text):
         return False
-    return len(text) <= chars_per_token * len(encoding.encode_ordinary(text))
+    parts = [text] if re.search("[0-9]", text) else LETTERS.findall(text)
+    size = sum(map(len, parts))
+    return 2 * size >= len(text) and size <= chars_per_token * sum(len(encoding.encode_ordinary(p)) for p in parts)
 
 
 def find_secrets(text: str, encoding: tiktoken.Encoding, chars_per_token: float = 2.0) -> list[tuple[int, int, int]]:
