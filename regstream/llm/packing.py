@@ -36,13 +36,19 @@ class WordTokenizer:
     """Token ids of whole texts through a memo of words.
 
     It suits vocabularies that ignore case and treat words apart, so that a text's
-    ids are those of its words in turn.  New words are tokenised together.
+    ids are those of its words in turn.  New words are tokenised together.  Special
+    tokens are found before, as they are written: in other case they are plain text.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        # No word holds a space, so these keys are no words.
+        self.special = {b" " + t.content.encode(): np.array([i], "<u4").tobytes()
+                        for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.marks = re.compile(b"(" + (b"|".join(re.escape(t[1:]) for t in self.special) or b"(?!)") + b")")
+        # Lower-cased words may look like special tokens, but are none.
         self.tokenizer.encode_special_tokens = True
         # Lower-case ASCII letters pass normalisation and the byte alphabet unchanged.
         self.bare = Tokenizer.from_file(path)
@@ -80,11 +86,20 @@ class WordTokenizer:
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
         self.memo.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(other, encoded))
 
+    def _words(self, text: bytes) -> list[bytes]:
+        """Lower-case words and the keys of special tokens between them."""
+        first, *rest = self.marks.split(text)
+        found = words(first.lower())
+        for mark, between in zip(rest[::2], rest[1::2]):
+            found += [b" " + mark, *words(between.lower())]
+        return found
+
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
-        found = [words(t.lower()) for t in texts]
+        self.memo.update(self.special)
+        found = [self._words(t) for t in texts]
         memo = self.memo
         new = set(chain.from_iterable(found)).difference(memo)
         parted = {w: m.groups() for w in new if (m := STEM.fullmatch(w))}

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from regstream.llm.mixing import apportion, cycled_weights, mix_sources, share_out, taken_texts
@@ -77,18 +78,24 @@ def test_patterns_hold_every_length_once(counts):
 
 @pytest.fixture(scope="module")
 def tokenizer():
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+
+
+@pytest.fixture(scope="module")
+def by_word():
     return WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 
 TEXTS = ["", "Plain words, here.", "Áb É", "x\x00y \x00", "ΣΑΣ ΟΔΟΣ.",
          "don't 'll o're's, a.'s", "a b\x85c\x1cd", "<|endoftext|> a<|endoftext|>", "İ I", "a—, b 12.5%",
+         "<|ENDOFTEXT|>x <|startoftext|><|endoftext|>'s don<|endoftext|>'t e<|endoftext|>\u0301 <|endoftext",
          "한글 漢字"]
 
 
 @pytest.mark.parametrize("text", TEXTS)
-def test_word_by_word_ids_are_those_of_the_text(tokenizer, text):
-    whole = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(tokenizer([text.encode()])[0], "<u4").tolist() == whole
+def test_word_by_word_ids_are_those_of_the_text(tokenizer, by_word, text):
+    whole = tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(by_word([text.encode()])[0], "<u4").tolist() == whole
 
 
 def test_packing_places_every_token_once(spark, tokenizer):
@@ -96,7 +103,7 @@ def test_packing_places_every_token_once(spark, tokenizer):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)] + [(1, TEXTS[0], 0)],
                                  "doc_id long, text string, offset int")
     rows = pack_documents(docs, length=512).collect()
-    ids = {i: tokenizer.tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
+    ids = {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
     by_doc, by_sequence = {}, {}
     for r in rows:
         piece = ids[r["doc_id"]][r["start"]:r["start"] + r["length"]]
