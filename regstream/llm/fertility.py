@@ -170,8 +170,9 @@ def score_quality(docs: DataFrame, carry: list[str], vocabularies: str | None =
     too repetitive), ``kept``, ``script``, ``chars_per_token``, ``byte_share`` and
     ``token_entropy``.
 
-    Bands come from all texts that pass the base rules: per language, or per script
-    where the language is null, the median and the median distance from it.  Only
+    Bands come from all texts that pass the base rules, copies of a text counting
+    once: per language, or per script where the language is null, the median and the
+    median distance from it.  Only
     too few characters per token, too many bytes and too little entropy reject.
     Null and empty texts fail the base rules; repeated rows are judged alike; an
     empty table gives no rows.
@@ -184,7 +185,7 @@ def score_quality(docs: DataFrame, carry: list[str], vocabularies: str | None =
         .withColumn("writing", F.coalesce("lang", "script")), "fertility")
 
     names = list(LEAST_WIDTH)
-    usual = measures.where("NOT base_failed").select("writing", *names)
+    usual = measures.where("NOT base_failed").select("writing", *names).distinct()
     middle = usual.groupBy("writing").agg(*[F.percentile_approx(n, 0.5, 1000).alias(f"{n}_mid") for n in names])
     part = F.pmod(F.monotonically_increasing_id(), F.lit(PARTS)).cast("int")
     middles = middle.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
