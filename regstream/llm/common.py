@@ -78,3 +78,16 @@ def local_roots(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
         np.minimum.at(root, root[b], low)
         while (root[root] != root).any():
             root = root[root]
+
+
+def all_finite(vector: Column) -> Column:
+    """True for an array without null, NaN or infinite components; null for a null array."""
+    return F.forall(vector.cast("array<double>"), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
+def whole_numbers(vectors: np.ndarray, scale: int) -> np.ndarray:
+    """Components as ``floor(scale * x)``; raises where a product of two vectors might not fit 64 bits."""
+    scaled = np.floor(vectors.astype(np.float64) * scale)
+    if len(scaled) and 4 * scaled.shape[1] * np.abs(scaled).max() ** 2 >= 2.0 ** 62:
+        raise ValueError(f"components are too large for exact products at scale {scale}")
+    return scaled.astype(np.int64)

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regstream.llm.chat import rotate_perspectives
+from regstream.llm.clustering import cluster_vectors
 from regstream.llm.fertility import score_quality
+from regstream.llm.hard_negatives import mine_hard_negatives
 from regstream.llm.html_text import extract_text
 from regstream.llm.languages import identify_languages, train
 from regstream.llm.mixing import cycled_weights, mix_sources
 from regstream.llm.packing import pack_documents
 from regstream.llm.secret_scan import scan_secrets
+from regstream.llm.sharding import even_tree, shard_documents, with_new_region
 from regstream.llm.simhash import near_duplicates
 from regstream.llm.vector_join import near_vectors
 from regstream.sources.tables import read_table
@@ -70,3 +73,28 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placement of every document's tokens in sequences of 2048."""
     return pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding, with the label of every seventh changed to the next.
+
+    Changed labels put close vectors under different labels, as mistakes in real labels do.
+    """
+    rows = read_table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(rows.withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place among 16 shards in two regions, and its shard once there is one more."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    tree = even_tree(regions=2, racks=2, shards=4)
+    placed = shard_documents(docs, docs.columns, tree, with_new_region(tree))
+    return placed.select("doc.*", F.lit("key").alias("law"), "shard", "slot", "grown_shard", "region", "rack")
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of 16 centroids of every embedding of 64 components."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"))
