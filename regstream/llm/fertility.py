@@ -54,16 +54,16 @@ class Fertility:
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=pieces)
         self.opens = np.array([t.startswith(b" ") for t in self.encoding.token_byte_values()])
         self.is_byte = np.array([self.pieces.is_byte(i) for i in range(self.pieces.get_piece_size())])
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.number: dict[bytes, int] = {}
         self.tokens: list[bytes] = []
         self.counts = np.zeros((0, 2), np.int64)
 
     @classmethod
     def on_worker(cls, ranks: str, pieces: str) -> Fertility:
-        """One per worker process, whose later tasks find the memo warm."""
+        """One per worker process, so that the vocabularies are loaded once."""
         kept = vars(sys.modules["__main__"]).setdefault("_fertility", {})
         if (ranks, pieces) not in kept:
             kept[ranks, pieces] = cls(ranks, pieces)
@@ -72,7 +72,7 @@ class Fertility:
     def learn(self, found: list[list[bytes]]) -> None:
         """Tokenise the words not seen yet, each as in running text."""
         if len(self.number) > MEMO_WORDS:
-            self._forget()
+            self.forget()
         new = list(set(chain.from_iterable(found)).difference(self.number))
         if not new:
             return
@@ -154,6 +154,7 @@ def fertility(docs: DataFrame, carry: list[str], ranks: str, pieces: str, lang_c
                 model.learn(found)
                 results += map(model.measure, texts, found)
             yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*results), types)], columns.names)
+        model.forget()
 
     return docs.select(carried(docs, carry), docs[lang_col].cast("string").alias("lang"),
                        measured(docs[text_col].cast("string")).alias("measures")).select("doc", "lang", "measures.*")

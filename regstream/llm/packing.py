@@ -19,117 +19,160 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regstream.llm.common import stored, utf8, words
+from regstream.llm.common import stored
 from regstream.operators.ordering import positions
 
 VOCABULARY = "word_bpe_49k.json"
-#: Words whose ids a worker remembers, at some 200 bytes each.
-MEMO_WORDS = 400_000
+#: Bytes of text that are tokenised at once.
+RUN_BYTES = 16_000_000
 #: A word and punctuation after it, which the vocabulary's own rules always part here.
-STEM = re.compile(rb"(.*[a-z0-9])([^a-z0-9'\x80-\xff]+)", re.S)
+STEM = r"^((?s:.)*[a-z0-9])([^a-z0-9'\x{80}-\x{10FFFF}]+)$"
+SPACE = re.compile(r"[\x20\x09-\x0D]")
+
+
+def ranges(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of ``values`` one after the other, and where each ends."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())], ends
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different words of the texts, the number of every word in turn, and where each text ends."""
+    lists = pc.ascii_split_whitespace(texts)
+    coded = pc.dictionary_encode(lists.flatten())
+    return coded.dictionary, coded.indices.to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy())
 
 
 class WordTokenizer:
-    """Token ids of whole texts through a memo of words.
+    """Token ids of whole texts, working out each different word once.
 
     It suits vocabularies that ignore case and treat words apart, so that a text's
-    ids are those of its words in turn.  New words are tokenised together.  Special
-    tokens are found before, as they are written: in other case they are plain text.
+    ids are those of its words in turn.  Texts with special tokens are tokenised whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+        self.whole = Tokenizer.from_file(path)
+        self.special = "|".join(re.escape(t.content) for t in self.whole.get_added_tokens_decoder().values())
         self.tokenizer = Tokenizer.from_file(path)
-        # No word holds a space, so these keys are no words.
-        self.special = {b" " + t.content.encode(): np.array([i], "<u4").tobytes()
-                        for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        self.marks = re.compile(b"(" + (b"|".join(re.escape(t[1:]) for t in self.special) or b"(?!)") + b")")
         # Lower-cased words may look like special tokens, but are none.
         self.tokenizer.encode_special_tokens = True
         # Lower-case ASCII letters pass normalisation and the byte alphabet unchanged.
         self.bare = Tokenizer.from_file(path)
         self.bare.normalizer = normalizers.Sequence([])
         self.bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
-        self.memo: dict[bytes, bytes] = {}
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closes[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
 
     @classmethod
     def on_worker(cls, path: str) -> WordTokenizer:
-        """One per worker process, whose later tasks find the memo warm."""
+        """One per worker process, so that the vocabulary is loaded once."""
         kept = vars(sys.modules["__main__"]).setdefault("_word_tokenizers", {})
         if path not in kept:
             kept[path] = cls(path)
         return kept[path]
 
-    def _add_letters(self, new: list[bytes], tokenizer) -> None:
-        """Tokenise words of letters as one running text.
+    def letters(self, new: list[str], tokenizer) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words made of letters, and where each word's end, from one running text.
 
-        Each ends with its only end-of-word id, which tells where to cut.  Should the
-        counts differ (some letters part a word once normalised), nothing is added.
+        Each word ends with its only end-of-word id.  Should the counts differ (some
+        letters part a word once normalised), words go one by one.
         """
-        encoded = tokenizer.encode_batch_fast([b" ".join(new).decode()], add_special_tokens=False)
+        encoded = tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)
         ids = np.array(encoded[0].ids, "<u4")
-        ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-        if len(ends) == len(new):
-            raw = ids.tobytes()
-            self.memo.update((w, raw[a:b]) for w, a, b in zip(new, [0, *ends], ends))
-
-    def _add(self, new: list[bytes]) -> None:
-        self._add_letters([w for w in new if w.isalpha()], self.bare)
-        self._add_letters([w for w in new if w not in self.memo and w.decode().isalpha()], self.tokenizer)
-        other = [w for w in new if w not in self.memo]
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
-        self.memo.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(other, encoded))
-
-    def _words(self, text: bytes) -> list[bytes]:
-        """Lower-case words and the keys of special tokens between them."""
-        first, *rest = self.marks.split(text)
-        found = words(first.lower())
-        for mark, between in zip(rest[::2], rest[1::2]):
-            found += [b" " + mark, *words(between.lower())]
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        return (ids, ends) if len(ends) == len(new) else self.one_by_one(new)
+
+    def one_by_one(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        return (np.fromiter(chain.from_iterable(found), "<u4"),
+                np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
+
+    def word_ids(self, new: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of different words; where each word's start and how many they are."""
+        plain = pc.ascii_is_alpha(new).to_numpy(zero_copy_only=False)
+        other = pc.utf8_is_alpha(new).to_numpy(zero_copy_only=False) & ~plain
+        starts, sizes = np.zeros((2, len(new)), np.int64)
+        ids, before = [], 0
+        for rows, encode in ((plain, lambda w: self.letters(w, self.bare)),
+                             (other, lambda w: self.letters(w, self.tokenizer)),
+                             (~plain & ~other, self.one_by_one)):
+            found, ends = encode(new.filter(pa.array(rows)).to_pylist())
+            sizes[rows] = np.diff(ends, prepend=0)
+            starts[rows] = before + ends - sizes[rows]
+            ids.append(found)
+            before += len(found)
+        return np.concatenate(ids), starts, sizes
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text; a null text has none."""
+        texts = pc.fill_null(texts, "")
+        different, word, text_ends = split_words(pc.ascii_lower(texts))
+        parts, part, word_ends = split_words(pc.replace_substring_regex(different, STEM, r"\1 \2"))
+        ids, starts, sizes = self.word_ids(parts)
+        ids, ends = ranges(ids, starts[part], sizes[part])
+        borders = np.concatenate([[0], ends])[np.concatenate([[0], word_ends])]
+        ids, ends = ranges(ids, borders[word], np.diff(borders)[word])
+        found = np.split(ids, np.concatenate([[0], ends])[text_ends][:-1])
+        if self.special:
+            for row in np.flatnonzero(pc.match_substring_regex(texts, self.special).to_numpy(zero_copy_only=False)):
+                found[row] = np.array(self.whole.encode(texts[row].as_py(), add_special_tokens=False).ids, "<u4")
         return found
 
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-        self.memo.update(self.special)
-        found = [self._words(t) for t in texts]
-        memo = self.memo
-        new = set(chain.from_iterable(found)).difference(memo)
-        parted = {w: m.groups() for w in new if (m := STEM.fullmatch(w))}
-        parts = {p for pair in parted.values() for p in pair} | (new - parted.keys())
-        self._add([p for p in parts if p not in memo])
-        for word, (stem, rest) in parted.items():
-            memo[word] = memo[stem] + memo[rest]
-        return [b"".join(map(memo.__getitem__, text)) for text in found]
+
+def in_runs(texts: pa.Array, most: int) -> Iterator[pa.Array]:
+    """Cut texts into runs of about ``most`` bytes; only a longer text is a run by itself."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        behind = max(first + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield texts.slice(first, behind - first)
+        first = behind
+
+
+def sections(text: str, most: int) -> Iterator[str]:
+    """Cut a text at white space after every ``most`` characters."""
+    first = 0
+    while first < len(text):
+        space = SPACE.search(text, first + most)
+        behind = space.end() if space else len(text)
+        yield text[first:behind]
+        first = behind
+
+
+def token_ids(texts: pa.Array, tokenize: WordTokenizer, most: int) -> Iterator[np.ndarray]:
+    """Ids of every text, working on about ``most`` bytes at a time."""
+    for run in in_runs(texts, most):
+        if len(run) == 1 and run[0].is_valid and len(run[0].as_py()) > most:
+            yield np.concatenate([tokenize(pa.array([part]))[0] for part in sections(run[0].as_py(), most)])
+        else:
+            yield from tokenize(run)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int,
                  id_col: str, text_col: str) -> DataFrame:
     """Pieces of at most ``length`` ids: id, start, length, ids_crc32, doc_tokens."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    ending = np.array([end_id], "<u4").tobytes()
+    ending = np.array([end_id], "<u4")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenize = WordTokenizer.on_worker(vocabulary)
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                pieces = []
-                for row, ids in enumerate(tokenize(utf8(part["text"]))):
-                    ids += ending
-                    for start in range(0, len(ids), 4 * length):
-                        piece = ids[start:start + 4 * length]
-                        pieces.append((row, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
-                row, *columns = (pa.array(c, pa.int64()) for c in zip(*pieces))
-                yield pa.RecordBatch.from_arrays([part["id"].take(row), *columns],
-                                                 ["id", "start", "length", "ids_crc32", "doc_tokens"])
+        for batch in filter(len, batches):
+            pieces = []
+            for row, ids in enumerate(token_ids(batch["text"], tokenize, RUN_BYTES)):
+                ids = np.concatenate([ids, ending])
+                for start in range(0, len(ids), length):
+                    piece = ids[start:start + length]
+                    pieces.append((row, start, len(piece), zlib.crc32(piece), len(ids)))
+            row, *columns = (pa.array(c, pa.int64()) for c in zip(*pieces))
+            yield pa.RecordBatch.from_arrays([batch["id"].take(row), *columns],
+                                             ["id", "start", "length", "ids_crc32", "doc_tokens"])
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(cut, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long")

@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from regstream.llm.mixing import apportion, cycled_weights, mix_sources, share_out, taken_texts
-from regstream.llm.packing import VOCABULARY, WordTokenizer, pack_documents, pack_histogram
+from regstream.llm.packing import VOCABULARY, WordTokenizer, pack_documents, pack_histogram, token_ids
 
 
 def highest_quotients(votes, seats, most):
@@ -95,7 +96,14 @@ TEXTS = ["", "Plain words, here.", "Áb É", "x\x00y \x00", "ΣΑΣ ΟΔΟΣ.",
 @pytest.mark.parametrize("text", TEXTS)
 def test_word_by_word_ids_are_those_of_the_text(tokenizer, by_word, text):
     whole = tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(by_word([text.encode()])[0], "<u4").tolist() == whole
+    assert by_word(pa.array([text]))[0].tolist() == whole
+
+
+@pytest.mark.parametrize("most", [1, 9, 10_000])
+def test_texts_cut_at_white_space_keep_their_ids(tokenizer, by_word, most):
+    texts = [None, *TEXTS, " edge\n", "never,ending" * 50]
+    found = token_ids(pa.array(texts), by_word, most)
+    assert [ids.tolist() for ids in found] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
 def test_packing_places_every_token_once(spark, tokenizer):
