@@ -24,8 +24,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return near_duplicates(docs, docs.columns).where("kept").select("doc.*")
+    """Keep one document of each group of near duplicates, and of repeated rows.
+
+    Groups are found on ids; the texts cross the network once, by their own key, where
+    the documents to keep are picked.
+    """
+    keyed = docs.withColumn("copy", F.concat_ws(":", "doc_id", F.xxhash64("text")))
+    kept = near_duplicates(keyed, ["copy"]).where("kept").select("doc.copy")
+    return keyed.join(kept, "copy", "left_semi").dropDuplicates(["copy"]).select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
