@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import base64
+import codecs
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,6 +19,10 @@ from regstream.llm.html_text import visible_text
 
 CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
 MARKUP = re.compile(r"html|xml", re.I)
+#: Content types that hold text; images, archives and the like have none.
+TEXTUAL = re.compile(r"text/|html|xml|json|javascript|ecmascript|x-www-form-urlencoded", re.I)
+#: How the names of character encodings begin that pages may use; others are no encodings of text.
+ENCODINGS = ("utf", "iso", "ascii", "cp", "koi8", "mac", "gb", "hz", "big5", "euc", "shift", "johab", "tis", "ptcp")
 
 
 def digest(data: bytes) -> str:
@@ -25,11 +31,28 @@ def digest(data: bytes) -> str:
 
 
 def decoded(body: bytes, content_type: str) -> str:
+    """Text of a body in the encoding that its header names, or else in UTF-8."""
     named = CHARSET.search(content_type)
     try:
-        return body.decode(named[1] if named else "utf-8", "replace")
+        encoding = codecs.lookup(named[1]).name if named else "utf-8"
     except LookupError:
-        return body.decode("utf-8", "replace")
+        encoding = "utf-8"
+    return body.decode(encoding if encoding.startswith(ENCODINGS) else "utf-8", "replace")
+
+
+def unpacked(body: bytes, encodings: str) -> bytes | None:
+    """The body without its content encodings, as far as it is whole; null where one is unknown."""
+    for encoding in reversed([e.strip().lower() for e in encodings.split(",")]):
+        if encoding in ("gzip", "x-gzip", "deflate"):
+            try:
+                # 47: gzip or zlib, as the header says; -15: deflated data without one.
+                bare = encoding == "deflate" and body[:1] != b"\x78"
+                body = zlib.decompressobj(-15 if bare else 47).decompress(body)
+            except zlib.error:
+                return None
+        elif encoding not in ("", "identity"):
+            return None
+    return body
 
 
 def derive(source: dict) -> list[dict]:
@@ -37,8 +60,10 @@ def derive(source: dict) -> list[dict]:
     head, _, body = (source["block"] or b"").partition(b"\r\n\r\n")
     status, *headers = head.decode("latin-1").split("\r\n")
     fields = [(k.strip().lower(), v.strip()) for k, _, v in (h.partition(":") for h in headers)]
-    content_type = dict(reversed(fields)).get("content-type", "text/html")
-    text = decoded(body, content_type)
+    named = dict(reversed(fields))
+    content_type = named.get("content-type", "text/html")
+    plain = unpacked(body, named.get("content-encoding", "")) if TEXTUAL.search(content_type) else None
+    text = decoded(plain or b"", content_type)
     if MARKUP.search(content_type):
         text = visible_text(text)
     source_digest = source["payload_digest"] or digest(body)
@@ -63,7 +88,9 @@ def derive_records(responses: DataFrame, carry: list[str]) -> DataFrame:
     ``responses`` has ``record_id``, ``target_uri``, ``date`` (text as in the archive),
     ``payload_digest`` (computed where null) and ``block``, the HTTP headers and body.
     The metadata record lists the response's digest, length, status and headers; the
-    conversion record holds the visible text of markup, or other text as it is.  Both
+    conversion record holds the visible text of markup, or other text as it is; it is
+    empty for images and other types without text, and for bodies that are compressed
+    in an unknown way or damaged.  Both
     name the response in ``refers_to`` and each other in ``concurrent_to``.
 
     Returns ``doc`` (a struct of the ``carry`` columns) and the record's columns.  A

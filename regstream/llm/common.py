@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -24,6 +26,44 @@ def words(text: bytes) -> list[bytes]:
     return text.split()
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different words of the texts, the number of every word in turn, and where each text's end."""
+    lists = pc.ascii_split_whitespace(texts)
+    coded = pc.dictionary_encode(lists.flatten())
+    word, ends = coded.indices.to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy())
+    # White space at either end of a text leaves an empty word.
+    full = word != pc.index(coded.dictionary, "").as_py()
+    return coded.dictionary, word[full], np.concatenate([[0], np.cumsum(full)])[ends]
+
+
+def ranges(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of ``values`` one after the other, and where each ends."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())], ends
+
+
+def in_runs(texts: pa.Array, most: int) -> Iterator[pa.Array]:
+    """Cut texts into runs of about ``most`` bytes; only a longer text is a run by itself."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        behind = max(first + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield texts.slice(first, behind - first)
+        first = behind
+
+
+def release_memory() -> None:
+    """Give memory that a finished task used back to the system.
+
+    Worker processes live on, and what they hold is missing to the tasks of later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def carried(docs: DataFrame, columns: list[str]) -> Column:
     """The named columns as one struct ``doc``, where their names clash with nothing."""
     return F.struct(*[docs[c] for c in columns]).alias("doc")

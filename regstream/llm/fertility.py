@@ -17,17 +17,18 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from regstream.llm.common import carried, stored, utf8, words
+from regstream.llm.common import carried, in_runs, ranges, release_memory, split_words, stored, utf8
 from regstream.llm.secret_scan import load_encoding
 
 #: A byte-level vocabulary for characters per token and entropy, one with byte fallback.
 RANKS, PIECES = "byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"
-#: Words whose tokens a worker remembers, at some 250 bytes each; under 2**21.
-MEMO_WORDS = 250_000
+#: Bytes of text that are measured at once; a longer text goes alone.
+RUN_BYTES = 16_000_000
 
 #: Half-width of a band: this many median absolute deviations, and at least this far.
 SPREADS = 6.0
@@ -45,7 +46,7 @@ SCRIPTS = {"Latin": [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC3, 0xCA)]
 
 
 class Fertility:
-    """Measures texts through a memo of how each word is tokenised."""
+    """Measures texts, tokenising each different word of many texts once."""
 
     def __init__(self, ranks: str, pieces: str):
         import sentencepiece
@@ -54,12 +55,6 @@ class Fertility:
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=pieces)
         self.opens = np.array([t.startswith(b" ") for t in self.encoding.token_byte_values()])
         self.is_byte = np.array([self.pieces.is_byte(i) for i in range(self.pieces.get_piece_size())])
-        self.forget()
-
-    def forget(self) -> None:
-        self.number: dict[bytes, int] = {}
-        self.tokens: list[bytes] = []
-        self.counts = np.zeros((0, 2), np.int64)
 
     @classmethod
     def on_worker(cls, ranks: str, pieces: str) -> Fertility:
@@ -69,65 +64,69 @@ class Fertility:
             kept[ranks, pieces] = cls(ranks, pieces)
         return kept[ranks, pieces]
 
-    def learn(self, found: list[list[bytes]]) -> None:
-        """Tokenise the words not seen yet, each as in running text."""
-        if len(self.number) > MEMO_WORDS:
-            self.forget()
-        new = list(set(chain.from_iterable(found)).difference(self.number))
-        if not new:
-            return
-        spelled = [w.decode() for w in new]
-        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-        self.tokens += self.tokens_of(spelled)
-        pieces = self.pieces.encode(spelled, num_threads=1)
-        fallen = self.is_byte[np.fromiter(chain.from_iterable(pieces), np.int64)]
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        before = np.concatenate([[0], np.cumsum(fallen)])
-        ends = np.cumsum(sizes)
-        self.counts = np.concatenate([self.counts, np.stack([sizes, before[ends] - before[ends - sizes]], 1)])
-
-    def tokens_of(self, spelled: list[str]) -> list[bytes]:
-        """Tokens of each word after a space, as 16-bit numbers.
+    def tokens_of(self, spelled: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of the words, each after a space as in running text, and where each word's start.
 
         All are encoded as one text, where a token that opens with a space opens a word.
         Should the counts differ (some letters are spaces too), words go one by one.
         """
-        ids = self.encoding.encode_to_numpy(" " + " ".join(spelled), disallowed_special=()).astype(np.uint16)
-        cuts = (2 * np.flatnonzero(self.opens[ids])).tolist()
-        if len(cuts) == len(spelled):
-            raw = ids.tobytes()
-            return [raw[a:b] for a, b in zip(cuts, [*cuts[1:], len(raw)])]
-        return [np.array(self.encoding.encode_ordinary(" " + t), np.uint16).tobytes() for t in spelled]
-
-    def measure(self, text: bytes, found: list[bytes]) -> tuple:
-        """n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, script and the three measures."""
-        of = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-        chars = int(len(text) - of[0x80:0xC0].sum() - of[SPACES].sum())
-        lines = [line for line in text.split(b"\n") if line.strip()]
-        script = max(SCRIPTS, key=lambda s: of[SCRIPTS[s]].sum())
-        basic = (len(found), chars, int(of[SYMBOLS].sum()), len(lines) - len(set(lines)))
-        if not found:
-            return *basic, 0, script, None, None, None
-        numbers = np.fromiter(map(self.number.__getitem__, found), np.int64, len(found))
-        tokens = np.frombuffer(b"".join(map(self.tokens.__getitem__, numbers.tolist())), np.uint16)
-        uses = np.unique(tokens, return_counts=True)[1]
-        # The second term makes up for tokens that a short text had no room for.
-        entropy = np.log2(len(tokens)) - (uses * np.log2(uses)).sum() / len(tokens) \
-            + (len(uses) - 1) / (2 * len(tokens) * np.log(2))
-        pieces, fallen = self.counts[numbers].sum(0)
-        return (*basic, repeated_words(numbers), script, chars / len(tokens), float(fallen / max(pieces, 1)),
-                float(entropy))
+        ids = self.encoding.encode_to_numpy(" " + " ".join(spelled), disallowed_special=())
+        starts = np.flatnonzero(self.opens[ids])
+        if len(starts) != len(spelled):
+            found = [self.encoding.encode_ordinary(" " + word) for word in spelled]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            ids, starts = np.fromiter(chain.from_iterable(found), np.int64), np.cumsum(sizes) - sizes
+        return ids, starts
+
+    def pieces_of(self, spelled: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many pieces each word has, and how many of them are single bytes."""
+        pieces = self.pieces.encode(spelled, num_threads=1)
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        fallen = np.concatenate([[0], np.cumsum(self.is_byte[np.fromiter(chain.from_iterable(pieces), np.int64)])])
+        ends = np.cumsum(sizes)
+        return sizes, fallen[ends] - fallen[ends - sizes]
+
+    def __call__(self, texts: pa.Array) -> Iterator[tuple]:
+        """Per text: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, script and the three measures."""
+        texts = pc.fill_null(texts, "")
+        different, word, ends = split_words(texts)
+        spelled = different.to_pylist()
+        ids, starts = self.tokens_of(spelled)
+        ids, token_ends = ranges(ids, starts[word], np.diff(starts, append=len(ids))[word])
+        token_ends = np.concatenate([[0], token_ends])[ends]
+        pieces, fallen = (np.concatenate([[0], np.cumsum(n[word])])[ends] for n in self.pieces_of(spelled))
+        per_text = zip(utf8(texts), np.split(word, ends[:-1]), np.split(ids, token_ends[:-1]),
+                       np.diff(pieces, prepend=0), np.diff(fallen, prepend=0))
+        return (measures(*parts) for parts in per_text)
+
+
+def measures(text: bytes, words_: np.ndarray, tokens: np.ndarray, pieces: int, fallen: int) -> tuple:
+    """The measures of one text from its word numbers, its tokens and its pieces."""
+    of = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+    chars = int(len(text) - of[0x80:0xC0].sum() - of[SPACES].sum())
+    lines = [line for line in text.split(b"\n") if line.strip()]
+    script = max(SCRIPTS, key=lambda s: of[SCRIPTS[s]].sum())
+    basic = (len(words_), chars, int(of[SYMBOLS].sum()), len(lines) - len(set(lines)))
+    if not len(words_):
+        return *basic, 0, script, None, None, None
+    uses = np.unique(tokens, return_counts=True)[1]
+    # The second term makes up for tokens that a short text had no room for.
+    entropy = np.log2(len(tokens)) - (uses * np.log2(uses)).sum() / len(tokens) \
+        + (len(uses) - 1) / (2 * len(tokens) * np.log(2))
+    return (*basic, repeated_words(words_), script, chars / len(tokens), float(fallen / max(pieces, 1)), float(entropy))
 
 
 def repeated_words(numbers: np.ndarray) -> int:
-    """Words inside windows of three that occur twice or more in the text.
-
-    Word numbers have at most 21 bits, so a window is one exact 63-bit number.
-    """
+    """Words inside windows of three that occur twice or more in the text."""
     if len(numbers) < 4:
         return 0
-    windows = (numbers[:-2] << 42) | (numbers[1:-1] << 21) | numbers[2:]
-    _, which, uses = np.unique(windows, return_inverse=True, return_counts=True)
+    numbers = numbers.astype(np.int64)
+    most = int(numbers.max()) + 1
+    pairs = numbers[:-2] * most + numbers[1:-1]
+    if most >= 1 << 21:
+        # Three numbers would not fit 63 bits, so pairs are numbered anew.
+        pairs = np.unique(pairs, return_inverse=True)[1]
+    _, which, uses = np.unique(pairs * most + numbers[2:], return_inverse=True, return_counts=True)
     again = uses[which] > 1
     inside = np.zeros(len(numbers), bool)
     for shift in range(3):
@@ -147,14 +146,9 @@ def fertility(docs: DataFrame, carry: list[str], ranks: str, pieces: str, lang_c
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = Fertility.on_worker(ranks, pieces)
         for batch in batches:
-            results = []
-            for at in range(0, len(batch), 500):
-                texts = utf8(batch.slice(at, 500))
-                found = [words(t) for t in texts]
-                model.learn(found)
-                results += map(model.measure, texts, found)
+            results = [found for run in in_runs(batch, RUN_BYTES) for found in model(run)]
             yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*results), types)], columns.names)
-        model.forget()
+        release_memory()
 
     return docs.select(carried(docs, carry), docs[lang_col].cast("string").alias("lang"),
                        measured(docs[text_col].cast("string")).alias("measures")).select("doc", "lang", "measures.*")

@@ -9,6 +9,7 @@ cells in aligned columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import zip_longest
@@ -82,6 +83,11 @@ class Layout(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.stack = [Element("", None, {})]
+        self.opened: Counter[str] = Counter()
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Declarations in square brackets are comments, as in browsers."""
+        return self.parse_bogus_comment(i)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in IN_HEAD:
@@ -104,6 +110,7 @@ class Layout(HTMLParser):
 
     def open(self, tag: str, attrs: dict) -> None:
         self.stack.append(Element(tag, self.stack[-1], attrs))
+        self.opened[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self.end(tag, () if tag in SCOPES else SCOPES - {tag})
@@ -118,6 +125,8 @@ class Layout(HTMLParser):
 
     def end(self, tag: str, scopes) -> None:
         """End the innermost open ``tag`` and all inside it, unless a scope hides it."""
+        if not self.opened[tag]:
+            return
         for depth in range(len(self.stack) - 1, 0, -1):
             if self.stack[depth].tag == tag:
                 while len(self.stack) > depth:
@@ -129,6 +138,7 @@ class Layout(HTMLParser):
     def end_element(self) -> None:
         element, parent = self.stack.pop(), self.stack[-1]
         tag = element.tag
+        self.opened[tag] -= 1
         if element.hidden:
             return
         if tag in ("td", "th"):

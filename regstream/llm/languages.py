@@ -7,7 +7,6 @@ pays a penalty for every switch, labels spans of one language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -15,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,9 @@ BUCKETS = 1 << 16
 #: First code points of ranges that hold one script each, in ascending order.
 SCRIPT_STARTS = np.array([0x00, 0x370, 0x400, 0x530, 0x590, 0x600, 0x700, 0x900, 0xE00, 0x10A0, 0x1100,
                           0x1200, 0x1E00, 0x1F00, 0x2C00, 0x3040, 0x3100, 0x3400, 0xAC00, 0xD7B0])
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Anything but letters and the marks that belong to them.
+NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+LETTER = regex.compile(r"\p{L}")
 #: Words whose scores a task remembers.
 MEMO_WORDS = 1_000_000
 
@@ -37,8 +39,9 @@ class Model(NamedTuple):
 
 
 def letters_of(text: bytes) -> str:
-    """A word's letters in lower case."""
-    return NOT_LETTERS.sub("", text.decode()).lower()
+    """A word's letters in lower case; marks alone are no letters."""
+    found = NOT_LETTERS.sub("", text.decode())
+    return found.lower() if LETTER.search(found) else ""
 
 
 def trigram_buckets(spelled: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,12 +61,12 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", draw:
 
     Which texts is decided by a hash of the ``draw`` column, so the sample is the same
     in every run.  Its counts are summed by Spark; one row per language and bucket in
-    use reaches the driver.
+    use reaches the driver.  Without labelled letters the model knows no language.
     """
     labelled = docs.where(docs[lang_col].isNotNull() & docs[text_col].isNotNull())
     sizes = labelled.groupBy(lang_col).count().collect()
     if not sizes:
-        raise ValueError("no labelled texts to learn languages from")
+        return Model([], np.zeros((BUCKETS, 0), np.float32), np.zeros((len(SCRIPT_STARTS), 0), bool))
     share = F.create_map(*chain.from_iterable(
         (F.lit(n[0]), F.lit(docs_per_language / n["count"])) for n in sizes))[docs[lang_col]]
     sample = labelled.where(F.pmod(F.xxhash64(docs[draw]), F.lit(1 << 20)) < share * (1 << 20)) \
@@ -157,10 +160,14 @@ def identify_languages(docs: DataFrame, carry: list[str | Column], model: Model,
     of the letters) and ``spans`` (language, first word, words).  Null and empty texts
     are ``und`` with score 0 and no spans; a word whose script no language uses may
     belong to any; repeated rows are labelled alike; an empty table gives no rows.
+    With a model that knows no language every text is ``und``.
     """
     rows = docs.select(carried(docs, carry), docs[text_col].cast("string").alias("text"))
     schema = with_doc(rows, "lang_pred string, score double, spans array<struct<lang:string,first:int,words:int>>")
     languages = model.languages
+    if not languages:
+        none = F.array().cast(schema["spans"].dataType)
+        return rows.select("doc", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), none.alias("spans"))
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordScores(model)

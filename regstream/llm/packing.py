@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regstream.llm.common import stored
+from regstream.llm.common import in_runs, ranges, release_memory, split_words, stored
 from regstream.operators.ordering import positions
 
 VOCABULARY = "word_bpe_49k.json"
@@ -34,19 +34,6 @@ STEM = r"^((?s:.)*[a-z0-9])([^a-z0-9'\x{80}-\x{10FFFF}]+)$"
 SPACE = re.compile(r"[\x20\x09-\x0D]")
 
 
-def ranges(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ranges of ``values`` one after the other, and where each ends."""
-    ends = np.cumsum(sizes)
-    return values[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())], ends
-
-
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The different words of the texts, the number of every word in turn, and where each text ends."""
-    lists = pc.ascii_split_whitespace(texts)
-    coded = pc.dictionary_encode(lists.flatten())
-    return coded.dictionary, coded.indices.to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy())
-
-
 class WordTokenizer:
     """Token ids of whole texts, working out each different word once.
 
@@ -125,17 +112,6 @@ class WordTokenizer:
         return found
 
 
-def in_runs(texts: pa.Array, most: int) -> Iterator[pa.Array]:
-    """Cut texts into runs of about ``most`` bytes; only a longer text is a run by itself."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-    first = 0
-    while first < len(texts):
-        before = ends[first - 1] if first else 0
-        behind = max(first + 1, int(np.searchsorted(ends, before + most, side="right")))
-        yield texts.slice(first, behind - first)
-        first = behind
-
-
 def sections(text: str, most: int) -> Iterator[str]:
     """Cut a text at white space after every ``most`` characters."""
     first = 0
@@ -173,6 +149,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int,
             row, *columns = (pa.array(c, pa.int64()) for c in zip(*pieces))
             yield pa.RecordBatch.from_arrays([batch["id"].take(row), *columns],
                                              ["id", "start", "length", "ids_crc32", "doc_tokens"])
+        release_memory()
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(cut, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long")

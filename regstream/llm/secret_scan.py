@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from regstream.llm.common import carried
+from regstream.llm.common import carried, release_memory
 
 RANKS = "byte_bpe_50k.tiktoken"
 #: How the vocabulary splits text before its merges.
@@ -36,11 +36,11 @@ NAMES = ("passw", "secret", "token", "apikey", "api_key")
 #: Unbroken strings; every hexadecimal match lies within one.
 LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 SHORTEST_RANDOM = 20
-#: Letters in a row that tell keys from words, in strings without a digit.
-LETTERS = re.compile(r"[A-Za-z]{8,}")
-#: Digests (MD5 to SHA-512 in hexadecimal), UUIDs and plain numbers.
+#: Runs that tell keys from names and dates joined by separators: letters with digits, or many letters.
+RUNS = re.compile(r"(?=[0-9]+[A-Za-z]|[A-Za-z]+[0-9])[A-Za-z0-9]{5,}|[A-Za-z]{8,}")
+#: Digests (MD5 to SHA-512 in hexadecimal, or in base 64 behind their name), UUIDs and plain numbers.
 KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}"
-                   r"|[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_+/=-]+)")
+                   r"|[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(?:md5|sha[0-9]+)[-=][A-Za-z0-9+/_-]+=*|[0-9_+/=-]+)")
 
 
 def load_encoding(path: str) -> tiktoken.Encoding:
@@ -53,13 +53,13 @@ def load_encoding(path: str) -> tiktoken.Encoding:
 def looks_random(text: str, encoding: tiktoken.Encoding, chars_per_token: float) -> bool:
     """Whether letters and digits need more tokens than any writing would.
 
-    Without a digit, a string may be a name or path of short words, whose separators
-    take a token each.  There only long runs of letters count, and they must make up
-    half of the string.
+    A string may be a name, date or path of short parts, whose separators take a token
+    each.  So only long runs of letters and digits count, and they must make up half of
+    the string.
     """
     if KNOWN.fullmatch(text):
         return False
-    parts = [text] if re.search("[0-9]", text) else LETTERS.findall(text)
+    parts = RUNS.findall(text)
     size = sum(map(len, parts))
     return 2 * size >= len(text) and size <= chars_per_token * sum(len(encoding.encode_ordinary(p)) for p in parts)
 
@@ -78,10 +78,13 @@ def find_secrets(text: str, encoding: tiktoken.Encoding, chars_per_token: float
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     runs = list(LONG.finditer(text))
     found += [(m.start(), 2, m.end()) for run in runs for m in HEX.finditer(text, *run.span())]
-    plain = list(found)
+    plain, passed, reached = sorted(found), 0, 0
     for m in runs:
-        if m.end() - m.start() >= SHORTEST_RANDOM and looks_random(m[0], encoding, chars_per_token) \
-                and not any(start <= m.start() and m.end() <= end for start, _, end in plain):
+        while passed < len(plain) and plain[passed][0] <= m.start():
+            reached = max(reached, plain[passed][2])
+            passed += 1
+        if m.end() > reached and m.end() - m.start() >= SHORTEST_RANDOM \
+                and looks_random(m[0], encoding, chars_per_token):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 
@@ -128,6 +131,7 @@ def scan_secrets(docs: DataFrame, carry: list[str], ranks: str | None = None, te
                 [*counts, pa.array([hashlib.sha256(b.encode()).hexdigest() for b in base], pa.string()),
                  pa.array([spans_text(f) for f in found], pa.string()),
                  pa.array([redact(t, f) if f else t for t, f in zip(texts, found)], pa.string())], columns.names)
+        release_memory()
 
     return docs.select(carried(docs, carry), scan(docs[text_col].cast("string")).alias("found")) \
                .select("doc", "found.*")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from regstream.llm.common import carried, local_roots, stored, utf8, whole_groups, words
+from regstream.llm.common import carried, local_roots, release_memory, stored, utf8, whole_groups, words
 from regstream.operators.identity import connected_components
 
 SEED = 42
@@ -55,6 +55,7 @@ def fingerprints(docs: DataFrame, carry: list[str], id_col: str, text_col: str,
     def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array([fingerprint(t, shingle_words) for t in utf8(batch)], pa.int64())
+        release_memory()
 
     return docs.select(carried(docs, carry), docs[id_col].cast("long").alias("id"),
                        hashed(docs[text_col].cast("string")).alias("fingerprint"))
