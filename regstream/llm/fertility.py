@@ -35,6 +35,8 @@ SPREADS = 6.0
 LEAST_WIDTH = {"chars_per_token": 0.15, "byte_share": 0.05, "token_entropy": 0.75}
 #: Parts that the texts of one language are dealt into where they meet its medians.
 PARTS = 256
+#: With at most so many languages their bands are sent to every task.
+FEW_BANDS = 10_000
 
 SYMBOLS = list(b"#*$%&|<>")
 SPACES = list(b" \t\n\v\f\r")
@@ -193,6 +195,12 @@ def score_quality(docs: DataFrame, carry: list[str], vocabularies: str | None =
     inside = ((F.col("chars_per_token") >= F.col("chars_per_token_limit"))
               & (F.col("byte_share") <= F.col("byte_share_limit"))
               & (F.col("token_entropy") >= F.col("token_entropy_limit")))
-    return measures.join(bands, "writing", "left").select(
+    bands = stored(bands, "quality-bands")
+    if bands.count() <= FEW_BANDS:
+        banded = measures.join(F.broadcast(bands), "writing", "left")
+    else:
+        dealt = bands.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        banded = measures.withColumn("part", part).join(dealt, ["writing", "part"], "left")
+    return banded.select(
         "doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"), "script", *names)
