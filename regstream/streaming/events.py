@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regstream.functions import timefmt
 from regstream.operators import events as ev
 from regstream.schemas import RAW_EVENTS, USER_EVENTS_TABLE_COLUMNS
 from regstream.session import run_folder, use_utc
-from regstream.streaming.runner import batch_log_writer, latest_versions, open_state, run, table_stream
+from regstream.streaming.changes import change_writer, keep_sessions, open_sessions
+from regstream.streaming.runner import batch_log_writer, batch_rows, run, table_stream
 
 
 def event_stream(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
@@ -17,14 +17,6 @@ def event_stream(spark: SparkSession, data_dir: str, **options: str) -> DataFram
     return table_stream(spark, data_dir, "user_events", RAW_EVENTS, **options)
 
 
-def unique_timed_events(events: DataFrame, delay: str) -> DataFrame:
-    """Shaped events with an event time, deduplicated by event_id within ``delay``."""
-    return (ev.shape_events(events).where(F.col("timestamp").isNotNull())
-            .withColumn("ts", timefmt.millis_to_ts(F.col("timestamp")))
-            .withWatermark("ts", delay)
-            .dropDuplicatesWithinWatermark(["event_id"]))
-
-
 def ingest_user_events_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               delay: str = "24 hours") -> DataFrame:
     """Normalise raw events, drop repeated rows within ``delay`` and append to the event table.
@@ -51,64 +43,55 @@ def ingest_user_events_stream(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def realtime_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                  size: str = "5 minutes", delay: str = "4 days") -> DataFrame:
+                  size: str = "5 minutes", delay: str = "4 days", **options: str) -> DataFrame:
     """Events and exact distinct users per 5-minute window and type, updated every batch.
 
-    The stream keeps one state row per (window, type, user), so a busy window's
-    users are spread over state partitions instead of one growing set; the
-    state of a window is dropped once the watermark passes it.  Update mode
-    emits the changed rows after each micro-batch into a log; reading the log
-    (latest count per window, type and user) gives each window's events and
-    distinct users.
+    Each micro-batch appends to a log by how much it changed the count of every window,
+    type and user, so a busy window is spread over its users; an event that is delivered
+    again with other content is withdrawn where it counted before.  Reading the log gives
+    the current figures at any time.
     """
     use_utc(spark)
     out_dir = out_dir or run_folder(spark, "realtime-kpis")
-    per_user = (unique_timed_events(event_stream(spark, data_dir), delay)
-                .groupBy(F.window("ts", size).alias("w"), "event_type", "user_id")
-                .agg(F.count("*").alias("events"))
-                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        "event_type", "user_id", "events"))
-    writer = per_user.writeStream.outputMode("update") \
-        .option("checkpointLocation", f"{out_dir}/_checkpoint") \
-        .foreachBatch(batch_log_writer(f"{out_dir}/log"))
+    append = batch_log_writer(f"{out_dir}/log")
+
+    def count(changes: DataFrame, batch_id: int, clock_us: int) -> None:
+        append(changes.where("timestamp IS NOT NULL")
+               .groupBy(F.window(F.timestamp_millis("timestamp"), size).alias("w"), "event_type", "user_id")
+               .agg(F.sum("change").alias("events"))
+               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                       "event_type", "user_id", "events"), batch_id)
+
+    writer = event_stream(spark, data_dir, **options).writeStream.option("checkpointLocation", f"{out_dir}/_checkpoint") \
+        .foreachBatch(change_writer(spark, out_dir, delay, count))
     run(writer)
     return kpis_from_log(spark, f"{out_dir}/log")
 
 
 def kpis_from_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """Per window and type: events and distinct non-null users, from the emission log."""
-    latest = latest_versions(spark, log_path, ["window_start", "event_type", "user_id"])
-    return (latest.groupBy("window_start", "window_end", "event_type")
+    """Per window and type: events and distinct non-null users, from the log of changes."""
+    log = batch_rows(spark, log_path, "window_start timestamp, window_end timestamp, event_type string, "
+                                      "user_id bigint, events bigint")
+    per_user = log.groupBy("window_start", "window_end", "event_type", "user_id").agg(F.sum("events").alias("events"))
+    return (per_user.where("events > 0").groupBy("window_start", "window_end", "event_type")
             .agg(F.sum("events").alias("events"), F.count("user_id").alias("users")))
 
 
 def user_sessions_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         gap: str = "30 minutes", delay: str = "4 days") -> DataFrame:
-    """Streaming sessions with a 30-minute gap; late events extend or merge open sessions.
+                         gap_seconds: int = ev.SESSION_GAP_SECONDS, delay: str = "4 days", **options: str) -> DataFrame:
+    """Streaming sessions with a 30-minute gap; late and replaced events change open sessions.
 
-    Closed sessions are appended to the session table once the watermark
-    passes them; sessions still open when a bounded run ends are read from the
-    query's state store, so the result equals the batch sessions.
+    Sessions that nothing can change any more are appended to the session table, and only
+    the event times of open ones are kept.  The result holds both, so it equals the batch
+    sessions at any time.
     """
     use_utc(spark)
     out_dir = out_dir or run_folder(spark, "sessions-stream")
-    ck = f"{out_dir}/_checkpoint"
-    timed = unique_timed_events(event_stream(spark, data_dir), delay) \
-        .where(F.col("user_id").isNotNull())
-    sessions = (timed.groupBy("user_id", F.session_window("ts", gap).alias("s"))
-                .agg(F.count("*").alias("event_count"))
-                .select("user_id", F.col("s.start").alias("session_start"),
-                        F.col("s.end").alias("session_end"), "event_count"))
-    writer = sessions.writeStream.format("parquet").outputMode("append").option("checkpointLocation", ck)
-    run(writer, f"{out_dir}/closed")
-    closed = spark.read.schema(sessions.schema).parquet(f"{out_dir}/closed")
-    state = open_state(spark, ck, "sessionWindowStateStoreSaveExec")
-    if state is None:
-        return closed
-    # The state row holds the grouping key, the session window and the count's buffer.
-    buffer = state.schema["value"].dataType.fieldNames()[-1]
-    still_open = state.select(F.col("value.user_id").alias("user_id"),
-                              F.col("value.session_window.start").alias("session_start"),
-                              F.col("value.session_window.end").alias("session_end"),
-                              F.col("value").getField(buffer).cast("bigint").alias("event_count"))
-    return closed.unionByName(still_open)
+    keep = keep_sessions(spark, out_dir, delay, gap_seconds, batch_log_writer(f"{out_dir}/closed"))
+    writer = event_stream(spark, data_dir, **options).writeStream.option("checkpointLocation", f"{out_dir}/_checkpoint") \
+        .foreachBatch(change_writer(spark, out_dir, delay, keep))
+    run(writer)
+    closed = batch_rows(spark, f"{out_dir}/closed", "user_id bigint, session_start timestamp, session_end timestamp, "
+                                                    "event_count bigint")
+    still_open = open_sessions(spark, out_dir, gap_seconds)
+    return closed if still_open is None else closed.unionByName(still_open)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from regstream.session import path_exists
 from regstream.sources.tables import table_path
 
 
@@ -79,3 +80,14 @@ def open_state(spark: SparkSession, checkpoint: str, operator_name: str) -> Data
     if not ops:
         return None
     return spark.read.format("statestore").option("operatorId", ops[0]).load(checkpoint)
+
+
+def batch_rows(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All rows of a batch log, those of a repeated batch once; no rows without a log."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    log = spark.read.parquet(path)
+    # One row per micro-batch.
+    last = log.groupBy("_batch.id").agg(F.max("_batch.started").alias("started"))
+    return (log.join(F.broadcast(last), (F.col("_batch.id") == last["id"]) & (F.col("_batch.started") == last["started"]))
+            .drop("_batch", "id", "started"))

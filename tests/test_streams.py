@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from regstream.operators.events import load_user_events, sessionize
 from regstream.plans import activity, messages
+from regstream.schemas import RAW_EVENTS
 from regstream.session import run_folder
 from regstream.streaming import events as es
 from regstream.streaming import registrations as rs
@@ -14,8 +18,6 @@ def test_event_stream_matches_event_table_and_restart_adds_nothing(spark, sf001)
     out = run_folder(spark, "events-stream")
     streamed = es.ingest_user_events_stream(spark, sf001, out_dir=out)
     cols = ["event_id", "user_id", "event_type", "event_data", "timestamp", "event_day"]
-    from regstream.operators.events import load_user_events
-
     batch = load_user_events(activity.raw_events(spark, sf001)).select(*cols)
     s = streamed.select(*cols).withColumn("event_data", F.to_json("event_data"))
     b = batch.withColumn("event_data", F.to_json("event_data"))
@@ -35,11 +37,42 @@ def test_dedup_stream_keeps_one_row_per_id_and_all_null_ids(spark, sf001):
     assert got.where(F.col("id").isNull()).count() == null_ids
 
 
-def test_sessions_stream_state_is_bounded_by_watermark(spark, sf001):
-    out = run_folder(spark, "sessions-state")
-    es.user_sessions_stream(spark, sf001, out_dir=out)
-    closed = spark.read.parquet(f"{out}/closed").count()
-    assert closed > 0
+def batched_events(spark, folder, rows: list[list[tuple]]) -> str:
+    """A data folder whose event table has one file per list of rows, in that order."""
+    for part in rows:
+        spark.createDataFrame(
+            [(i, user, kind, None, ms, dt.datetime(2024, 6, 1) + dt.timedelta(hours=hour)) for i, user, kind, ms, hour in part],
+            RAW_EVENTS).coalesce(1).write.mode("append").parquet(f"{folder}/user_events.parquet")
+    return str(folder)
+
+
+def test_replaced_and_future_events_over_several_batches(spark, tmp_path):
+    june = 1_717_200_000_000
+    hour, day = 3_600_000, 86_400_000
+    rows = [
+        [("a", 1, "click", june, 1), ("b", 1, "click", june + 60_000, 1), ("c", 2, " View", june, 1),
+         ("future", 3, "click", june + 3000 * day, 1), ("n", None, "click", june, 1)],
+        # a moves to another user, b to another time, c is repeated unchanged, d joins a's old session
+        [("a", 2, "click", june, 2), ("b", 1, "view", june + 5 * hour, 2), ("c", 2, "view", june, 2), ("d", 1, "click", june, 3)],
+        # an older copy changes nothing, and an event may lose its time
+        [("a", 9, "click", june, 1), ("d", 1, "click", None, 4), ("e", 2, "click", june + 20 * day, 24 * 20)],
+        [("f", 2, "view", june + 20 * day, 24 * 20 + 1)],
+    ]
+    data = batched_events(spark, tmp_path, rows)
+    raw = activity.raw_events(spark, data)
+    table = load_user_events(raw)
+    out = run_folder(spark, "changes")
+    streamed = es.user_sessions_stream(spark, data, out_dir=out, maxFilesPerTrigger="1")
+    sessions = sorted(map(tuple, sessionize(table).collect()))
+    assert sorted(map(tuple, streamed.collect())) == sessions
+    # Sessions of the first days were closed on the way, and a restart changes nothing.
+    assert spark.read.parquet(f"{out}/closed").count() == 2
+    assert sorted(map(tuple, es.user_sessions_stream(spark, data, out_dir=out).collect())) == sessions
+    expected = table.where("timestamp IS NOT NULL").groupBy(
+        F.window(F.timestamp_millis("timestamp"), "5 minutes")["start"].alias("window_start"), "event_type") \
+        .agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("users"))
+    kpis = es.realtime_kpis(spark, data, maxFilesPerTrigger="1").select(expected.columns)
+    assert sorted(map(tuple, kpis.collect())) == sorted(map(tuple, expected.collect()))
 
 
 def test_ingest_rerun_on_checkpoint_adds_no_rows(spark, sf001):
