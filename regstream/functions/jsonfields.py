@@ -10,25 +10,36 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 from regstream.schemas import RECORD_FIELDS, record_schema
 
 
+#: Key of the object that marks where a text has to end.
+END = "_end"
+
+
 def message_text(value: Column) -> Column:
     """Message bytes as UTF-8 text."""
     return value.cast("string")
 
 
-def parse_record(text: Column, fields: list[str] = RECORD_FIELDS) -> Column:
-    """Struct of the given string fields; null unless the text is exactly one JSON object.
+def whole_object(text: Column, schema: StructType) -> Column:
+    """The text as a struct; null unless it is exactly one valid JSON object.
 
-    ``from_json`` stops after the first value and so accepts whatever follows it.
-    Parsed as the only element of an array, the whole text has to be valid.
+    ``from_json`` stops after the first value and so accepts whatever follows it.  Here an
+    object of our own follows in an array around both, which is only found as the second
+    and last element if the text before it is one whole value.
     """
-    only = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(record_schema(fields)),
-                       {"allowSingleQuotes": "false"})
-    return F.when(F.size(only) == 1, only[0])
+    guarded = StructType([*schema.fields, StructField(END, StringType())])
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":"1"}}]')), ArrayType(guarded),
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when((F.size(both) == 2) & (F.get(both, F.lit(1))[END] == "1"), F.get(both, F.lit(0)))
+
+
+def parse_record(text: Column, fields: list[str] = RECORD_FIELDS) -> Column:
+    """Struct of the given string fields; null unless the text is exactly one JSON object."""
+    return whole_object(text, record_schema(fields))
 
 
 def object_keys(text: Column) -> Column:

@@ -118,7 +118,6 @@ API_PROFILE = StructType([
 API_BODY = StructType([
     StructField("results", ArrayType(API_PROFILE)),
     StructField("error", _S),
-    StructField("_corrupt_record", _S),
 ])
 
 # The typed profile a response flattens to, as a message parse schema.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from regstream.operators.profiles import flatten_profile, parse_responses, unwrap_first_result
 from regstream.operators.quality import with_message_checks
 from regstream.plans import messages, publish
 from regstream.session import run_folder
@@ -14,6 +15,8 @@ from regstream.streaming import registrations as rs
 @pytest.mark.parametrize("text, parsed", [
     ('{"id":"1"}', "1"), (' {"id":"1"}\n', "1"), ('{"id":"1"} trailing', None), ('{"id":"1"} {"id":"2"}', None),
     ('{"id":"1"},{"id":"2"}', None), ("{'id':'1','post_code':999}", None), ('{"id":"1"', None), ("[]", None),
+    ('{"id":"1"}]x', None), ('{"id":"1"}] [{"id":"2"}', None), ('{"id":NaN}', None), ('{"id":"1"},', None),
+    ('{"id":"1","_end":"1"}', "1"), ('{"id":"1"},{"_end":"1"}', None), ('"text"', None), ("5", None),
     ("null", None), ("", None), (None, None), ("ping", None)])
 def test_only_one_whole_json_object_is_parsed(spark, text, parsed):
     row = spark.createDataFrame([(text,)], "value string").select(
@@ -23,6 +26,19 @@ def test_only_one_whole_json_object_is_parsed(spark, text, parsed):
     assert checked["id"] == parsed and checked["unparseable"] == (parsed is None)
 
 
+@pytest.mark.parametrize("body, outcome, age", [
+    ('{"results":[{"dob":{"age":"34"}}]}', "ok", 34), ('{"results":[{"dob":{"age":34}}]}', "ok", 34),
+    ('{"results":[{"dob":{"age":"34\\n"}}]}', "ok", None), ('{"results":[{"dob":5}]}', "ok", None),
+    ('{"results":[{}]} more', "unparseable", None), ("{'results':[{}]}", "unparseable", None),
+    ('{"results":[{}]', "unparseable", None), ("[]", "unparseable", None), (None, "unparseable", None),
+    ('{"results":5}', "empty", None), ('{"results":[]}', "empty", None), ("{}", "empty", None)])
+def test_api_bodies_are_whole_json_objects(spark, body, outcome, age):
+    rows = spark.createDataFrame([(1, 200, body)], "response_id long, status int, body string")
+    parsed = parse_responses(rows)
+    assert parsed.first()["outcome"] == outcome
+    assert [r["age"] for r in flatten_profile(unwrap_first_result(parsed)).collect()] == [age] * (outcome == "ok")
+
+
 def test_a_trailing_newline_is_no_valid_format(spark):
     # Made-up values that are valid but for their last character.
     record = '{"email":"a@b.c\\n","phone":"+33612345678\\n","post_code":"75001\\n","registered_date":"2024-01-01T00:00:00Z\\n"}'
