@@ -14,8 +14,10 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from regstream.schemas import DAY_PARTS, MESSAGE_KEY, STORED_COLUMNS, STORED_USERS
+from regstream.session import path_exists
 
 
 def upsert_by_key(df: DataFrame, key: list[str] = MESSAGE_KEY,
@@ -86,6 +88,17 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str] = DAY_PA
     out.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
+def append_missing(rows: DataFrame, path: str, partition_by: list[str] | None = None,
+                   key: list[str] = MESSAGE_KEY) -> None:
+    """Append the rows whose key the table at ``path`` does not hold yet, so a rerun adds nothing."""
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        there = spark.read.schema(StructType([rows.schema[k] for k in key])).parquet(path)
+        # The few new rows decide which keys of the table matter.
+        rows = rows.join(there, key, "left_anti")
+    rows.write.mode("append").partitionBy(*(partition_by or [])).parquet(path)
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored registration table folder with its fixed schema."""
     return spark.read.schema(STORED_USERS).parquet(path).select(*STORED_COLUMNS)

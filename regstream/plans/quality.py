@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from regstream.functions import timefmt
 from regstream.operators import quality as q
 from regstream.operators import registrations as reg
-from regstream.operators.storage import write_partitioned
+from regstream.operators.repairs import repair_messages
+from regstream.operators.storage import append_missing, write_partitioned
 from regstream.plans.messages import topic_messages
-from regstream.schemas import CRITICAL_FIELDS, MESSAGE_KEY, PAYLOAD_FIELDS
-from regstream.session import run_folder, use_utc
+from regstream.schemas import CRITICAL_FIELDS, DAY_PARTS, MESSAGE_KEY, PAYLOAD_FIELDS, RECORD_FIELDS
+from regstream.session import path_exists, run_folder, use_utc
 from regstream.sources.tables import read_table
 
 
@@ -127,6 +128,27 @@ def quarantine_invalid_registrations(spark: SparkSession, data_dir: str,
     return spark.read.schema(verdicts.schema).parquet(f"{out_dir}/verdicts")
 
 
+def repair_quarantined_registrations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair quarantined messages: the repaired ones join the stored table, the rest stay in quarantine.
+
+    Runs the strict ingest first where ``out_dir`` holds none yet.  Repaired rows are added to
+    its stored table, and what cannot be repaired to ``unrepaired`` with the raw text and
+    the reasons left.  Messages that are there already are not added again.
+    """
+    use_utc(spark)
+    out_dir = out_dir or run_folder(spark, "repairs")
+    if not path_exists(spark, f"{out_dir}/verdicts/_SUCCESS"):
+        quarantine_invalid_registrations(spark, data_dir, out_dir)
+    rejected = spark.read.parquet(f"{out_dir}/quarantine")
+    judged = repair_messages(rejected.select(
+        *MESSAGE_KEY, "timestamp", "value", F.array_contains("reasons", "unparseable").alias("unparseable")))
+    repaired = reg.stored_rows_from_parsed(judged.where("repaired"), clock=F.col("timestamp"))
+    append_missing(repaired, f"{out_dir}/stored", DAY_PARTS)
+    append_missing(judged.where("NOT repaired").select(*MESSAGE_KEY, "timestamp", "value", "reasons"),
+                   f"{out_dir}/unrepaired")
+    return judged.select(*MESSAGE_KEY, "repaired", "reasons", *RECORD_FIELDS)
+
+
 def check_event_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ingest day: raw events with unknown types, no time or user, bad amounts, repeats.
 

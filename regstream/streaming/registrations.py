@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regstream.functions import timefmt
 from regstream.operators import registrations as reg
 from regstream.operators import storage
 from regstream.schemas import DAY_PARTS, MESSAGE_ENVELOPE, MESSAGE_KEY, PAYLOAD_FIELDS, RECORD_FIELDS
 from regstream.session import path_exists, run_folder, shared_root, use_utc
-from regstream.streaming.runner import batch_log_writer, latest_versions, run, table_stream
+from regstream.streaming.runner import batch_log_writer, batch_rows, latest_versions, run, table_stream
 
 ORIGINAL_KEY = ["year", "month", "day", "created_at"]
 
@@ -158,6 +159,62 @@ def realtime_signups_per_window(spark: SparkSession, data_dir: str, out_dir: str
         .select("window_start", "window_end", "messages", "parse_failures")
 
 
+def timed_registrations(spark: SparkSession, data_dir: str, delay: str, **options: str) -> DataFrame:
+    """Registrations with a usable date as a stream: ``registration``, ``registered``, ``sent``, ``too_late``.
+
+    Copies of a record share ``registration``; a message without a record id is one by itself.
+    """
+    parsed = reg.parse_registration_messages(message_stream(spark, data_dir, **options), ["id", "registered_date"])
+    alone = F.concat_ws("/", F.lit("message"), *[F.col(c).cast("string") for c in MESSAGE_KEY])
+    return (parsed.select(F.coalesce(F.concat(F.lit("id/"), "id"), alone).alias("registration"),
+                          timefmt.parse_iso_utc(F.col("registered_date")).alias("registered"),
+                          F.col("timestamp").alias("sent"))
+            .where("registered IS NOT NULL")
+            .withColumn("too_late", F.col("sent") > F.col("registered") + F.expr(f"INTERVAL {delay}")))
+
+
+def registrations_per_hour_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                  delay: str = "4 days", **options: str) -> DataFrame:
+    """Registrations per hour of their own date, and how many of them were sent after that hour.
+
+    A registration that is sent more than ``delay`` after its date is not counted but goes
+    to a side table (see ``too_late_registrations``).  The watermark follows the earlier of
+    date and send time, so one dated in the future makes no other one late.  State holds a
+    registration until the watermark passes it; each batch appends new first send times to
+    a log, from which the counts can be read at any time.
+    """
+    use_utc(spark)
+    out_dir = out_dir or run_folder(spark, "registrations-per-hour")
+    rows = timed_registrations(spark, data_dir, delay, **options)
+    # Half a day more than the delay, for messages that are read out of order.
+    first_sent = (rows.where("NOT too_late").withColumn("clock", F.least("registered", "sent"))
+                  .withWatermark("clock", f"{delay} 12 hours")
+                  .groupBy("clock", "registration", "registered").agg(F.min("sent").alias("sent")))
+    run(first_sent.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/_checkpoint")
+        .foreachBatch(batch_log_writer(f"{out_dir}/log")))
+    run(rows.where("too_late").drop("too_late").writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", f"{out_dir}/_late_checkpoint"), f"{out_dir}/too_late")
+    hour = F.date_trunc("hour", "registered")
+    return (counted_registrations(spark, out_dir).groupBy(hour.alias("window_start"))
+            .agg(F.count("*").alias("registrations"),
+                 F.count_if(F.col("sent") >= hour + F.expr("INTERVAL 1 HOUR")).alias("late"))
+            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                    "registrations", "late"))
+
+
+def counted_registrations(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each counted registration once, with the time that it was first sent."""
+    log = batch_rows(spark, f"{out_dir}/log", "clock timestamp, registration string, registered timestamp, sent timestamp")
+    return log.groupBy("registration", "registered").agg(F.min("sent").alias("sent"))
+
+
+def too_late_registrations(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Registrations beyond the delay, once each; late copies of counted ones are none."""
+    late = spark.read.schema("registration string, registered timestamp, sent timestamp").parquet(f"{out_dir}/too_late")
+    return (late.groupBy("registration", "registered").agg(F.min("sent").alias("sent"))
+            .join(counted_registrations(spark, out_dir), ["registration", "registered"], "left_anti"))
+
+
 def batch_writer(table_path: str, rejects_path: str):
     """foreachBatch function writing each micro-batch once per batch id.
 

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from regstream.operators.events import load_user_events, sessionize
 from regstream.plans import activity, messages
-from regstream.schemas import RAW_EVENTS
+from regstream.schemas import MESSAGE_ENVELOPE, RAW_EVENTS, TABLE_SCHEMAS
 from regstream.session import run_folder
 from regstream.streaming import events as es
 from regstream.streaming import registrations as rs
+from regstream.streaming.enriched import enrich_events_stream
+from regstream.streaming.silence import silent_source_alerts
 
 
 def test_event_stream_matches_event_table_and_restart_adds_nothing(spark, sf001):
@@ -46,7 +50,9 @@ def batched_events(spark, folder, rows: list[list[tuple]]) -> str:
     return str(folder)
 
 
-def test_replaced_and_future_events_over_several_batches(spark, tmp_path):
+@pytest.fixture(scope="module")
+def deliveries(spark, tmp_path_factory) -> str:
+    """Made-up events over four batches, with replaced, repeated and future ones."""
     june = 1_717_200_000_000
     hour, day = 3_600_000, 86_400_000
     rows = [
@@ -58,7 +64,11 @@ def test_replaced_and_future_events_over_several_batches(spark, tmp_path):
         [("a", 9, "click", june, 1), ("d", 1, "click", None, 4), ("e", 2, "click", june + 20 * day, 24 * 20)],
         [("f", 2, "view", june + 20 * day, 24 * 20 + 1)],
     ]
-    data = batched_events(spark, tmp_path, rows)
+    return batched_events(spark, tmp_path_factory.mktemp("deliveries"), rows)
+
+
+def test_replaced_and_future_events_over_several_batches(spark, deliveries):
+    data = deliveries
     raw = activity.raw_events(spark, data)
     table = load_user_events(raw)
     out = run_folder(spark, "changes")
@@ -75,6 +85,61 @@ def test_replaced_and_future_events_over_several_batches(spark, tmp_path):
     assert sorted(map(tuple, kpis.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_enriched_table_follows_events_that_move_to_another_day(spark, deliveries):
+    spark.createDataFrame([(1, "A", "B", None, None, " fr", dt.datetime(2024, 1, 1)), (2, "C", "D", None, None, None, dt.datetime(2024, 1, 2))],
+                          TABLE_SCHEMAS["user_accounts"]).write.mode("overwrite").parquet(f"{deliveries}/user_accounts.parquet")
+    spark.createDataFrame([("FR", "France", "Europe")], TABLE_SCHEMAS["nationality_codes"]) \
+        .write.mode("overwrite").parquet(f"{deliveries}/nationality_codes.parquet")
+    out = run_folder(spark, "enriched")
+    columns = ["event_id", "user_id", "event_type", "timestamp", "event_day", "created_at"]
+    expected = sorted(map(str, load_user_events(activity.raw_events(spark, deliveries)).select(columns).collect()))
+    for _ in range(2):  # the second run has no new input
+        rows = enrich_events_stream(spark, deliveries, out_dir=out, maxFilesPerTrigger="1")
+        assert sorted(map(str, rows.select(columns).collect())) == expected
+    assert {(r["user_id"], r["known_account"], r["country"]) for r in rows.collect()} == {
+        (1, True, "France"), (2, True, None), (3, False, None), (None, False, None)}
+    # The last batch holds one event, and wrote its day only.
+    last = spark.read.parquet(f"{out}/events/days").groupBy("batch").count().orderBy(F.desc("batch")).first()
+    assert last["count"] == 1
+
+
+def test_registrations_dated_in_the_future_make_no_other_late(spark, tmp_path):
+    def sent(day: int, offset: int, id_: str | None, registered: str) -> tuple:
+        # Made-up messages.
+        value = json.dumps({"id": id_, "registered_date": f"{registered}:00Z"}).encode()
+        return None, value, "users_created", 0, offset, dt.datetime(2024, 6, day), 0
+
+    batches = [[sent(1, 0, "a", "2024-05-31T23:30"), sent(1, 1, "future", "2031-01-01T00:00")],
+               [sent(2, 2, "b", "2024-06-01T23:59"), sent(2, 3, "a", "2024-05-31T23:30"), sent(2, 4, None, "2024-05-31T23:10")],
+               [sent(9, 5, "a", "2024-05-31T23:30"), sent(9, 6, "c", "2024-06-01T10:00"), sent(9, 7, "future", "2031-01-01T00:00")]]
+    for rows in batches:
+        spark.createDataFrame(rows, MESSAGE_ENVELOPE).coalesce(1).write.mode("append").parquet(f"{tmp_path}/user_messages.parquet")
+    out = run_folder(spark, "hours")
+    for _ in range(2):
+        hours = rs.registrations_per_hour_stream(spark, str(tmp_path), out_dir=out, maxFilesPerTrigger="1").collect()
+        assert {(str(r["window_start"]), r["registrations"], r["late"]) for r in hours} == {
+            ("2024-05-31 23:00:00", 2, 2), ("2024-06-01 23:00:00", 1, 1), ("2031-01-01 00:00:00", 1, 0)}
+        assert [r["registration"] for r in rs.too_late_registrations(spark, out).collect()] == ["id/c"]
+
+
+def test_each_silence_gives_one_alert_and_one_all_clear(spark, tmp_path):
+    minutes = {"a": [[0, 30], [40], [300], [360, 361]], "b": [[0, 200], [210], [220], []], "c": [[5], [], [], []]}
+    for batch in range(4):
+        rows = [(None, None, source, 0, m, dt.datetime(2024, 6, 1) + dt.timedelta(minutes=m), 0)
+                for source, sent in minutes.items() for m in sent[batch]]
+        spark.createDataFrame(rows, MESSAGE_ENVELOPE).coalesce(1).write.mode("append").parquet(f"{tmp_path}/user_messages.parquet")
+    out = run_folder(spark, "silence")
+    for _ in range(2):
+        found = silent_source_alerts(spark, str(tmp_path), out_dir=out, maxFilesPerTrigger="1").collect()
+        start = dt.datetime(2024, 6, 1)
+        assert {(r["topic"], (r["silent_since"] - start).seconds // 60, r["resumed_at"] and (r["resumed_at"] - start).seconds // 60)
+                for r in found} == {("a", 40, 300), ("b", 0, 200), ("b", 220, None), ("c", 5, None)}
+        # The second batch holds an older message, which ends a false alarm about a.
+        notices = spark.read.parquet(f"{out}/notices").groupBy("topic", "silent_since", "kind").count()
+        assert notices.where("count > 1").count() == 0
+        assert [notices.where(f"kind = '{kind}'").count() for kind in ("alert", "all-clear")] == [5, 3]
+
+
 def test_ingest_rerun_on_checkpoint_adds_no_rows(spark, sf001):
     out = run_folder(spark, "ingest-rerun")
     first = rs.ingest_registrations(spark, sf001, out_dir=out)
