@@ -9,10 +9,11 @@ cells in aligned columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
-from itertools import zip_longest
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,8 +41,18 @@ BLANK, BREAK = "\x01", "\x02"
 WIDEST = 40
 
 
+#: Lines of a table cell, and how many columns and rows it spans.
+Cell = tuple[list[str], int, int]
+
+
+def spanned(value: str | None, most: int) -> int:
+    """Columns or rows that an attribute asks for; one where it is no number."""
+    digits = re.match(r"\s*([0-9]{1,6})", value or "")
+    return min(max(int(digits[1]), 1), most) if digits else 1
+
+
 class Element:
-    __slots__ = ("tag", "hidden", "literal", "within", "inline", "lines", "gap", "cells", "rows", "items")
+    __slots__ = ("tag", "hidden", "literal", "within", "inline", "lines", "gap", "cells", "rows", "items", "span")
 
     def __init__(self, tag: str, parent: Element | None, attrs: dict):
         self.tag = tag
@@ -53,9 +64,10 @@ class Element:
         self.inline: list[str] = []
         self.lines: list[str] = []
         self.gap = False  # whether the last block wants a blank line behind it
-        self.cells: list[list[str]] = []
-        self.rows: list[list[list[str]]] = []
+        self.cells: list[Cell] = []
+        self.rows: list[list[Cell]] = []
         self.items = 0
+        self.span = (spanned(attrs.get("colspan"), 1000), spanned(attrs.get("rowspan"), 65534))
 
     def flush(self) -> None:
         """End the running line of text."""
@@ -143,7 +155,7 @@ class Layout(HTMLParser):
             return
         if tag in ("td", "th"):
             element.flush()
-            parent.cells.append(element.lines)
+            parent.cells.append((element.lines, *element.span))
             return
         if tag == "tr":
             if element.cells:
@@ -176,12 +188,47 @@ class Layout(HTMLParser):
         return "\n".join(root.lines + aligned(root.rows))
 
 
-def aligned(rows: list[list[list[str]]]) -> list[str]:
+def placed(rows: list[list[Cell]]) -> list[list[tuple[int, int, list[str]]]]:
+    """Each row's cells as (first column, column behind, lines), past the cells that reach down into it."""
+    grid, until = [], {}  # until: first row in which a column is free again
+    for at, row in enumerate(rows):
+        column, cells = 0, []
+        for lines, columns, down in row:
+            while until.get(column, 0) > at:
+                column += 1
+            cells.append((column, column + columns, lines))
+            if down > 1:
+                until.update(dict.fromkeys(range(column, column + columns), at + down))
+            column += columns
+        grid.append(cells)
+    return grid
+
+
+def aligned(rows: list[list[Cell]]) -> list[str]:
     """Table rows as lines, every column as wide as its widest cell up to a limit."""
-    widths = [max((len(x) for cell in column for x in cell if len(x) <= WIDEST), default=0)
-              for column in zip_longest(*rows, fillvalue=[])]
-    return ["  ".join(x.ljust(w) for x, w in zip(line, widths)).rstrip()
-            for row in rows for line in zip_longest(*row, fillvalue="")]
+    grid = placed(rows)
+    # Columns in which no cell begins take no room.
+    widths = {column: 0 for column in sorted({first for cells in grid for first, _, _ in cells})}
+    numbers = list(widths)
+    sizes = {(bisect_left(numbers, first), bisect_left(numbers, behind)): 0 for cells in grid for first, behind, _ in cells}
+    for cells in grid:
+        for first, behind, lines in cells:
+            span = bisect_left(numbers, first), bisect_left(numbers, behind)
+            sizes[span] = max(sizes[span], *(len(x) for x in lines if len(x) <= WIDEST), 0) if lines else sizes[span]
+    # Narrow cells set the widths; one over several columns widens the last of them if it must.
+    for (first, behind), size in sorted(sizes.items(), key=lambda s: (s[0][1] - s[0][0], s[0])):
+        inside = numbers[first:behind]
+        widths[inside[-1]] += max(0, size - sum(widths[c] for c in inside) - 2 * (len(inside) - 1))
+    starts = dict(zip(numbers, accumulate((widths[c] + 2 for c in numbers), initial=0)))
+    found = []
+    for cells in grid:
+        for line in range(max((len(lines) for _, _, lines in cells), default=0)):
+            text = ""
+            for first, _, lines in cells:
+                if line < len(lines) and lines[line]:
+                    text = (text + "  " if text else "").ljust(starts[first]) + lines[line]
+            found.append(text.rstrip())
+    return found
 
 
 def visible_text(html: str) -> str:

@@ -21,6 +21,16 @@ def test_odd_declarations_are_comments(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize("rows, text", [
+    ("<th colspan=2>Name and age<th>City<tr><td>Ann<td>31<td>Rome", "Name and age  City\nAnn  31       Rome"),
+    ("<td rowspan=2>a<td>b<tr><td>c<td>d<tr><td>e<td>f", "a  b\n   c  d\ne  f"),
+    ("<td rowspan=9 colspan=2>a<td>b<tr><td>c", "a  b\n   c"),
+    ("<td colspan=1000>a<td>b", "a  b"), ("<td colspan=x rowspan=-1>a<td colspan=0>b<tr><td>cc<td>d", "a   b\ncc  d"),
+    ("<td><td>b<tr><td>cc<td>d", "    b\ncc  d"), (f"<td>{'w' * 50}<td>b<tr><td>c<td>d", f"{'w' * 50}  b\nc  d")])
+def test_cells_over_several_columns_and_rows(rows, text):
+    assert visible_text(f"<table><tr>{rows}</table>") == text
+
+
 def test_unclosed_elements_take_time_in_proportion():
     start = time.process_time()
     assert visible_text("<div>" * 20_000 + "deep") == "deep"
