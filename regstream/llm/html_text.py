@@ -13,7 +13,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -67,7 +67,9 @@ class Element:
         self.cells: list[Cell] = []
         self.rows: list[list[Cell]] = []
         self.items = 0
-        self.span = (spanned(attrs.get("colspan"), 1000), spanned(attrs.get("rowspan"), 65534))
+        self.span = (1, 1)
+        if attrs and tag in ("td", "th"):
+            self.span = (spanned(attrs.get("colspan"), 1000), spanned(attrs.get("rowspan"), 65534))
 
     def flush(self) -> None:
         """End the running line of text."""
@@ -206,6 +208,11 @@ def placed(rows: list[list[Cell]]) -> list[list[tuple[int, int, list[str]]]]:
 
 def aligned(rows: list[list[Cell]]) -> list[str]:
     """Table rows as lines, every column as wide as its widest cell up to a limit."""
+    if all(columns == down == 1 for row in rows for _, columns, down in row):
+        widths = [max((len(x) for lines, *_ in column for x in lines if len(x) <= WIDEST), default=0)
+                  for column in zip_longest(*rows, fillvalue=([],))]
+        return ["  ".join(x.ljust(w) for x, w in zip(line, widths)).rstrip()
+                for row in rows for line in zip_longest(*(lines for lines, *_ in row), fillvalue="")]
     grid = placed(rows)
     # Columns in which no cell begins take no room.
     widths = {column: 0 for column in sorted({first for cells in grid for first, _, _ in cells})}
