@@ -159,12 +159,12 @@ def realtime_signups_per_window(spark: SparkSession, data_dir: str, out_dir: str
         .select("window_start", "window_end", "messages", "parse_failures")
 
 
-def timed_registrations(spark: SparkSession, data_dir: str, delay: str, **options: str) -> DataFrame:
-    """Registrations with a usable date as a stream: ``registration``, ``registered``, ``sent``, ``too_late``.
+def timed_registrations(messages: DataFrame, delay: str) -> DataFrame:
+    """Registrations with a usable date: ``registration``, ``registered``, ``sent``, ``too_late``.
 
     Copies of a record share ``registration``; a message without a record id is one by itself.
     """
-    parsed = reg.parse_registration_messages(message_stream(spark, data_dir, **options), ["id", "registered_date"])
+    parsed = reg.parse_registration_messages(messages, ["id", "registered_date"])
     alone = F.concat_ws("/", F.lit("message"), *[F.col(c).cast("string") for c in MESSAGE_KEY])
     return (parsed.select(F.coalesce(F.concat(F.lit("id/"), "id"), alone).alias("registration"),
                           timefmt.parse_iso_utc(F.col("registered_date")).alias("registered"),
@@ -185,7 +185,7 @@ def registrations_per_hour_stream(spark: SparkSession, data_dir: str, out_dir: s
     """
     use_utc(spark)
     out_dir = out_dir or run_folder(spark, "registrations-per-hour")
-    rows = timed_registrations(spark, data_dir, delay, **options)
+    rows = timed_registrations(message_stream(spark, data_dir, **options), delay)
     # Half a day more than the delay, for messages that are read out of order.
     first_sent = (rows.where("NOT too_late").withColumn("clock", F.least("registered", "sent"))
                   .withWatermark("clock", f"{delay} 12 hours")

@@ -66,22 +66,6 @@ def latest_versions(spark: SparkSession, path: str, key: list[str], schema=None)
             .select(*key, "_v.*"))
 
 
-def open_state(spark: SparkSession, checkpoint: str, operator_name: str) -> DataFrame | None:
-    """Rows still held in a stateful operator's state store after a run.
-
-    Append mode emits a window or session only once the watermark passes it;
-    at the end of a bounded run the rest is still in state.  Reading the state
-    store (Spark's ``statestore`` source) gives the final result without
-    waiting for more input.
-    """
-    meta = spark.read.format("state-metadata").load(checkpoint)
-    ops = [r["operatorId"] for r in meta.where(F.col("operatorName") == operator_name)
-           .select("operatorId").collect()]
-    if not ops:
-        return None
-    return spark.read.format("statestore").option("operatorId", ops[0]).load(checkpoint)
-
-
 def batch_rows(spark: SparkSession, path: str, schema) -> DataFrame:
     """All rows of a batch log, those of a repeated batch once; no rows without a log."""
     if not path_exists(spark, path):
