@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regstream.functions import timefmt
-from regstream.operators.storage import upsert_by_key
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -42,13 +41,31 @@ def load_user_events(raw: DataFrame, existing: DataFrame | None = None) -> DataF
 
 def latest_events(shaped: DataFrame) -> DataFrame:
     """The winning delivery of every event."""
-    ranked = shaped.withColumn("_payload", F.sort_array(F.map_entries("event_data")))
-    return upsert_by_key(ranked, key=["event_id"], version=EVENT_VERSION).drop("_payload")
+    entries = F.sort_array(F.map_entries("event_data")).alias("event_data")
+    won = latest_delivery(shaped.select(*[entries if c == "event_data" else c for c in shaped.columns]), "event_data")
+    return won.withColumn("event_data", map_of_sorted(F.col("event_data"))).select(*shaped.columns)
 
 
-# Latest delivery first; copies written at the same instant with different
-# content are ranked by event time, user, type and sorted payload entries, so reruns agree.
-EVENT_VERSION = ["created_at", "timestamp", "user_id", "event_type", "_payload"]
+def map_of_sorted(entries: Column) -> Column:
+    """The map with these sorted entries; a key that was stored twice keeps its last one."""
+    return F.map_from_entries(F.filter(
+        entries, lambda e, i: ~F.coalesce(F.get(entries, i + 1)["key"] == e["key"], F.lit(False))))
+
+
+# Latest delivery first; copies written at the same instant with different content are
+# ranked by event time, user, type and then sorted payload entries, so reruns agree.
+EVENT_VERSION = ["created_at", "timestamp", "user_id", "event_type"]
+
+
+def latest_delivery(rows: DataFrame, *payload: str) -> DataFrame:
+    """One row per ``event_id``: the greatest by ``EVENT_VERSION`` and then by the ``payload`` columns.
+
+    The row is its own sort key, so that a payload crosses the shuffle once.
+    """
+    order = [*EVENT_VERSION, *payload]
+    others = [c for c in rows.columns if c not in ("event_id", *order)]
+    return (rows.groupBy("event_id").agg(F.max(F.struct(*order, *others)).alias("_row"))
+            .select("event_id", "_row.*"))
 
 
 def event_rows(raw: DataFrame, **payload: Column) -> DataFrame:
@@ -57,15 +74,17 @@ def event_rows(raw: DataFrame, **payload: Column) -> DataFrame:
     Returns ``event_id, user_id, event_type, timestamp, created_at, event_day``
     plus one column per ``payload`` expression (for example
     ``page=try_element_at(col('event_data'), lit('page'))``), computed before
-    the upsert.  The winning delivery is that of ``load_user_events``.
+    the upsert.  The winning delivery is that of ``load_user_events``.  Deliveries that
+    differ in their payload alone are told apart only if a ``payload`` is asked for;
+    otherwise the payload isn't even read.
     """
+    entries = {"_payload": F.sort_array(F.map_entries("event_data"))} if payload else {}
     shaped = raw.select(
-        "event_id", "user_id", F.lower(F.trim("event_type")).alias("event_type"), "timestamp",
-        "created_at", F.sort_array(F.map_entries("event_data")).alias("_payload"),
-        *[expr.alias(name) for name, expr in payload.items()])
-    latest = upsert_by_key(shaped, key=["event_id"], version=EVENT_VERSION).drop("_payload")
-    return latest.withColumn(
-        "event_day", timefmt.utc_day(timefmt.millis_to_ts(F.col("timestamp"))))
+        "event_id", "user_id", F.lower(F.trim("event_type")).alias("event_type"), "timestamp", "created_at",
+        *[expr.alias(name) for name, expr in {**entries, **payload}.items()])
+    columns = [c for c in shaped.columns if c != "_payload"]
+    return latest_delivery(shaped, *entries).select(
+        *columns, timefmt.utc_day(timefmt.millis_to_ts(F.col("timestamp"))).alias("event_day"))
 
 
 def timed_user_events(events: DataFrame) -> DataFrame:
