@@ -9,6 +9,7 @@ batch, and a batch that is repeated after a stop ends in the same table.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,25 +39,41 @@ def enrich(events: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 class DayTable:
-    """A table whose days are replaced one by one, in a new folder for each batch."""
+    """A table whose days are replaced one by one, in a new folder for each batch.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    ``winner`` reduces the deliveries of an event to the one that counts.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, winner: Callable[[DataFrame], DataFrame] = latest_events):
+        self.spark, self.path, self.winner = spark, path, winner
 
     @staticmethod
     def day_name(day: Column) -> Column:
         return F.coalesce(day.cast("string"), F.lit("none"))
 
-    def read(self) -> DataFrame | None:
-        """The current rows of every day; null before the first batch."""
+    def versions(self) -> dict[str, str]:
+        """Each day with the batch that holds its current rows."""
         if not path_exists(self.spark, f"{self.path}/days"):
+            return {}
+        days = self.spark.read.parquet(f"{self.path}/days").groupBy("day").agg(F.max("batch").alias("batch"))
+        return {r["day"]: r["batch"] for r in days.collect()}
+
+    def read(self, days: list[str] | None = None) -> DataFrame | None:
+        """The current rows of the given or all days; null before the first batch."""
+        versions = self.versions()
+        if not versions:
             return None
-        days = self.spark.read.parquet(f"{self.path}/days").groupBy("day").agg(F.max("batch").alias("batch")).collect()
-        current = [f"{r['batch']}/{r['day']}" for r in days]
+        current = [f"{batch}/{day}" for day, batch in versions.items() if days is None or day in days]
         rows = self.spark.read.parquet(f"{self.path}/rows")
         # Only partition columns decide, so files of other versions are not opened.
         return rows.where(F.concat_ws("/", "batch", self.day_name(F.col("event_day"))).isin(current)).drop("batch")
 
+    def replace(self, days: list[str], rows: DataFrame, batch: str, sort_by: list[str]) -> None:
+        """Make ``rows`` the whole content of the given days."""
+        write_partitioned(rows, f"{self.path}/rows/batch={batch}", ["event_day"], sort_by=sort_by)
+        self.spark.createDataFrame([(d, batch) for d in days], "day string, batch string") \
+            .coalesce(1).write.mode("append").parquet(f"{self.path}/days")
+
     def upsert(self, new: DataFrame, batch_id: int) -> None:
         """Merge events into the table, the latest delivery winning, and replace the touched days."""
         current, batch = self.read(), f"b{batch_id:012d}-{time.time_ns():020d}"
@@ -71,9 +88,7 @@ class DayTable:
             return
         if current is not None:
             new = current.where(self.day_name(F.col("event_day")).isin(days)).select(*new.columns).unionByName(new)
-        write_partitioned(latest_events(new), f"{self.path}/rows/batch={batch}", ["event_day"], sort_by=["event_id"])
-        self.spark.createDataFrame([(d, batch) for d in days], "day string, batch string") \
-            .coalesce(1).write.mode("append").parquet(f"{self.path}/days")
+        self.replace(days, self.winner(new), batch, sort_by=["event_id"])
 
 
 def enrich_events_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: str) -> DataFrame:
