@@ -55,19 +55,20 @@ def expire_by_ttl(df: DataFrame, as_of: dt.datetime, ttl_seconds: int = 86_400,
     return df.where(alive)
 
 
-def latest_rows_where(stored: DataFrame, predicate: Column, key: list[str] = MESSAGE_KEY,
+def latest_rows_where(stored: DataFrame, predicate: Column, start: Column, key: list[str] = MESSAGE_KEY,
                       version: str = "created_at") -> DataFrame:
     """Rows matching ``predicate`` that are the latest write of their key.
 
-    Equivalent to ``upsert_by_key(stored).where(predicate)`` but only the key and
-    version columns of the whole table are aggregated; full rows are read only
-    where the predicate holds (a day partition, a time range), so partition
-    pruning and filter pushdown still apply to the wide read.
+    Equivalent to ``upsert_by_key(stored).where(predicate)``, but full rows are read only
+    where the predicate holds (a day partition, a time range).  No matching row is older
+    than ``start``, so none is replaced by an older write either: of the rest of the table
+    only keys and versions from ``start`` onward are read.
     """
-    latest = stored.groupBy(*key).agg(F.max(version).alias("_latest"))
+    since = stored.where(F.col(version) >= start)
+    latest = since.groupBy(*key).agg(F.max(version).alias("_latest"))
     # Exact copies collapse map-side before the join, so a hot message's copies
     # do not all meet in one join task.
-    cand = stored.where(predicate).distinct()
+    cand = since.where(predicate).distinct()
     joined = cand.join(latest, on=key, how="inner").where(F.col(version) >= F.col("_latest"))
     return joined.drop("_latest").select(*stored.columns)
 

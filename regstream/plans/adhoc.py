@@ -13,15 +13,20 @@ ADHOC_TABLES = ["created_users", "user_events", "user_accounts", "api_responses"
 # A custom aggregation a dashboard might run: activity per event type, with how
 # many of the active users have a known account and from how many regions.
 ACTIVITY_BY_TYPE_SQL = """
-SELECT lower(trim(e.event_type))   AS event_type,
-       count(*)                    AS events,
+WITH per_user AS (
+  SELECT lower(trim(event_type)) AS event_type, user_id, count(*) AS events
+  FROM user_events
+  GROUP BY lower(trim(event_type)), user_id
+)
+SELECT e.event_type,
+       sum(e.events)               AS events,
        count(DISTINCT e.user_id)   AS users,
        count(DISTINCT a.user_id)   AS known_users,
        count(DISTINCT n.region)    AS regions
-FROM user_events e
+FROM per_user e
 LEFT JOIN user_accounts a ON e.user_id = a.user_id
 LEFT JOIN nationality_codes n ON upper(trim(a.nationality)) = n.nat
-GROUP BY lower(trim(e.event_type))
+GROUP BY e.event_type
 """
 
 

@@ -77,20 +77,25 @@ def merge_messages_into_stored(spark: SparkSession, data_dir: str,
     return storage.read_stored(spark, out_path)
 
 
-def _day_predicate(year: str, month: str, day: str):
+def _day_predicate(year: str, month: str, day: str) -> Column:
     return (F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day)
 
 
+def _rows_of_day(spark: SparkSession, data_dir: str, year: str, month: str, day: str) -> DataFrame:
+    start = F.try_to_timestamp(F.lit(f"{year}-{month}-{day}"), F.lit("yyyy-MM-dd"))
+    return storage.latest_rows_where(stored(spark, data_dir), _day_predicate(year, month, day), start)
+
+
 def read_day_partition(spark: SparkSession, data_dir: str, year: str = "2024", month: str = "05",
                        day: str = "20") -> DataFrame:
     """One day's registrations in write-time order with their position.
 
-    Only the day's partition is read in full; the rest of the table contributes
-    just its keys and write times, to drop rows rewritten later.  Positions are
+    Only the day's partition is read in full; later days contribute just their keys
+    and write times, to drop rows rewritten later, and earlier days nothing.  Positions are
     computed by a distributed positional index, not a window over the day.
     """
     use_utc(spark)
-    rows = storage.latest_rows_where(stored(spark, data_dir), _day_predicate(year, month, day))
+    rows = _rows_of_day(spark, data_dir, year, month, day)
     numbered = positions(rows, ["created_at", "partition", "offset"])
     return numbered.select("position", "created_at", "topic", "partition", "offset", "first_name",
                            "last_name", "gender", "email", "registered_date")
@@ -100,7 +105,7 @@ def latest_in_day(spark: SparkSession, data_dir: str, year: str = "2024", month:
                   day: str = "20", n: int = 20) -> DataFrame:
     """The latest ``n`` registrations written on a day (a top-n read of one partition)."""
     use_utc(spark)
-    rows = storage.latest_rows_where(stored(spark, data_dir), _day_predicate(year, month, day))
+    rows = _rows_of_day(spark, data_dir, year, month, day)
     order = [F.desc("created_at"), F.desc("partition"), F.desc("offset")]
     top = rows.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -125,7 +130,7 @@ def lookup_by_created_at(spark: SparkSession, data_dir: str,
     for y, m, dd in days:
         day_pred = day_pred | _day_predicate(y, m, dd)
     pred = day_pred & (F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end))
-    return storage.latest_rows_where(stored(spark, data_dir), pred)
+    return storage.latest_rows_where(stored(spark, data_dir), pred, F.lit(start))
 
 
 def user_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
