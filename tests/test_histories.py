@@ -26,10 +26,9 @@ def test_late_registrations_change_history_where_they_belong(spark):
              [registration(4, "ada@x.fr", "x", 5, 2), registration(3, "c@x.fr", "m", 1, 2), registration(5, None, "m", 1, 2)]]
     folder = run_folder(spark, "history")
     frames = [spark.createDataFrame(rows, STORED_USERS) for rows in steps]
-    for new in [*frames, frames[1], frames[0]]:  # the last two bring nothing new
+    assert merge_registrations(spark, folder, frames[0]).count() == 2
+    for new in [frames[1], frames[1], frames[0]]:  # the last two bring nothing new
         history = merge_registrations(spark, folder, new)
-        if new is frames[0] and history.count() == 2:
-            continue
         found = sorted((r["email"], r["version"], r["gender"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day, r["changed"])
                        for r in history.collect())
         assert found == [("ada@x.fr", 1, "f", 1, 5, []), ("ada@x.fr", 2, "x", 5, 10, ["gender"]),
