@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from regstream.functions import text
-from regstream.operators.identity import connected_components
+from regstream.operators.identity import connected_components, linked_labels
 from regstream.plans import messages, publish, quality
 from regstream.schemas import RECORD_FIELDS
 
@@ -61,6 +61,12 @@ def test_components_follow_long_chains(spark):
     assert got["a9"] == ("a0", 10) and got["z"] == ("z", 1)
 
 
+def test_only_nodes_with_a_shared_key_are_followed(spark):
+    pairs = [("a", "k"), ("b", "k"), ("b", "own"), ("c", "single"), ("c", "single"), ("d", None)]
+    df = spark.createDataFrame(pairs, "n string, k string")
+    assert sorted(map(tuple, linked_labels(df, 10).collect())) == [("a", "a"), ("b", "a")]
+
+
 def test_published_messages_parse_and_pass_checks(spark, sf001, tmp_path):
     out = publish.publish_registrations(spark, sf001)
     signups = publish.signup_events(spark.read.parquet(f"{sf001}/user_events.parquet")).count()
