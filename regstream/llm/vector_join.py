@@ -1,15 +1,18 @@
 """Near-duplicate vectors by an exact range join in metric space.
 
-Vectors of unit length are compared by their distance, for which the triangle
-inequality holds.  Pivots partition each label's vectors into cells, every vector
-being at home with its nearest pivot p.  Any partner within the radius r is at most
-r further from p, and its own nearest pivot is at least as near as p, so it suffices
-to copy a vector to the cells whose pivot is at most 2r further than its nearest.
-Then all partners of a vector are in its home cell, and cells join independently.
+Pivots partition each label's vectors, scaled to length one, into cells, every vector
+being at home with its nearest pivot.  Two vectors x and y at home with p and q may only
+be within the radius r if x leans to p, and y to q, by no more than r allows:
+x.(p - q) + y.(q - p) = (x - y).(p - q) is at most r |p - q|.  So of two cells only the
+vectors near their common border are compared.
+
+Vectors are stored once, in blocks of neighbouring cells, and every two blocks of a label
+meet in a task.  Nothing else is copied, so storage grows with the table alone.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,98 +21,167 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regstream.llm.common import local_roots, stored, whole_groups
-from regstream.operators.identity import connected_components
+from regstream.operators.identity import component_labels
 
-#: Allowance for rounding when distances are compared, in favour of copying.
+#: Allowance for rounding when cells are compared, in favour of comparing their vectors.
 ROUNDING = 1e-9
+#: Numbers that a matrix of cosines may hold at once.
+MATRIX = 4_000_000
+#: What tells vectors apart: their length and label, and two hashes.
+KEYS = ["space", "key", "key2"]
 
 
-def unit(vectors: pd.Series) -> np.ndarray:
+def unit(vectors: pd.Series | np.ndarray) -> np.ndarray:
     """Vectors of one length as rows of length one, in double precision."""
-    matrix = np.stack(vectors.to_numpy()).astype(np.float64)
+    matrix = np.stack(np.asarray(vectors)).astype(np.float64)
     matrix /= np.abs(matrix).max(1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * a @ b.T, 0))
+def merged(rows: pd.DataFrame) -> pd.DataFrame:
+    """Equal vectors as one row with the smallest id and their number."""
+    copies = rows.groupby(KEYS, sort=False)
+    return rows.assign(id=copies["id"].transform("min"), n=copies["n"].transform("sum")).drop_duplicates(KEYS)
 
 
-def choose_pivots(classes: DataFrame, cell_rows: int, max_pivots: int) -> dict[str, np.ndarray]:
+def choose_pivots(rows: DataFrame, cell_rows: int, max_pivots: int) -> dict[str, np.ndarray]:
     """About one pivot for every ``cell_rows`` vectors of a space, by a hash of the vector.
 
     At most about ``max_pivots`` in all reach the driver and the tasks; cells then
-    grow with the table and are split when they join.
+    grow with the table.
     """
-    share = min(1 / cell_rows, max_pivots / max(classes.count(), 1))
-    drawn = classes.where(F.pmod(F.col("key"), F.lit(1 << 30)) < share * (1 << 30))
-    return {space: unit(rows["vector"]) for space, rows in drawn.select("space", "vector").toPandas().groupby("space")}
+    share = min(1 / cell_rows, max_pivots / max(rows.count(), 1))
+    drawn = rows.where(F.pmod(F.col("key"), F.lit(1 << 30)) < share * (1 << 30)).dropDuplicates(KEYS)
+    return {space: unit(found["vector"]) for space, found in drawn.select("space", "vector").toPandas().groupby("space")}
 
 
-def in_cells(classes: DataFrame, pivots: dict[str, np.ndarray], radius: float) -> DataFrame:
-    """Add ``cells``, those that each vector belongs to, its home first."""
+def in_cells(rows: DataFrame, pivots: dict[str, np.ndarray]) -> DataFrame:
+    """Add ``cell``, the number of each vector's nearest pivot; copies in a batch become one row."""
 
     def assigned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for space, rows in batch.groupby("space"):
-                cells = [[0]] * len(rows)
-                if len(pivots.get(space, ())) > 1:
-                    away = distances(unit(rows["vector"]), pivots[space])
-                    near = away <= away.min(1, keepdims=True) + 2 * radius + ROUNDING
-                    order = np.argsort(away, axis=1)
-                    cells = [o[n[o]] for o, n in zip(order, near)]
-                yield rows.assign(cells=cells)
-
-    return classes.mapInPandas(assigned, "id long, space string, n long, vector array<double>, cells array<int>")
-
-
-def joined_cell(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
-    """Links of the asking vectors with the listed ones: counts per vector and a (node, root) forest."""
-    asking, listed = rows[rows["asks"]], rows[rows["listed"]]
-    if not len(asking) or not len(listed):
-        return pd.DataFrame({"node": [], "root": [], "links": []}, dtype=np.int64)
-    a, b = asking["id"].to_numpy(), listed["id"].to_numpy()
-    left, right = np.nonzero(unit(asking["vector"]) @ unit(listed["vector"]).T >= min_cosine)
-    other = a[left] != b[right]
-    left, right = left[other], right[other]
-    counts = np.bincount(left, listed["n"].to_numpy()[right], len(a)).astype(np.int64)
-    some = counts > 0
-    forest = local_roots(a[left], b[right]).assign(links=0)
-    return pd.concat([forest, pd.DataFrame({"node": a[some], "root": a[some], "links": counts[some]})])
-
-
-def cell_links(members: DataFrame, min_cosine: float, cell_rows: int) -> DataFrame:
-    """Join every cell: (node, root, links) rows.
-
-    A cell of more than ``cell_rows`` vectors is dealt into parts, and each pair of
-    parts joins in a task's batch of its own.
+        for batch in filter(len, batches):
+            for space, found in merged(batch).groupby("space"):
+                near = pivots.get(space)
+                yield found.assign(cell=0 if near is None else (unit(found["vector"]) @ near.T).argmax(1))
+
+    return rows.withColumn("n", F.lit(1).cast("long")).mapInPandas(
+        assigned, f"id long, vector {rows.schema['vector'].dataType.simpleString()}, key long, key2 long, "
+                  "space string, n long, cell int")
+
+
+def in_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Lay neighbouring cells of a space out in blocks: one row with the bytes of its ids, counts, cells and vectors."""
+
+    def block(space: str, parts: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(parts)
+        return pd.DataFrame({"space": [space], "block": [uuid.uuid4().hex], "ids": [rows["id"].to_numpy(np.int64).tobytes()],
+                             "n": [rows["n"].to_numpy(np.int64).tobytes()],
+                             "cells": [rows["cell"].to_numpy(np.int32).tobytes()],
+                             "vectors": [np.stack(rows["vector"].to_numpy()).tobytes()]})
+
+    def laid_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, parts, size = None, [], 0
+        for batch in whole_groups(batches, "key"):
+            for space, rows in merged(batch).groupby("space"):
+                width = rows["vector"].iloc[0].nbytes
+                step = max(1, block_bytes // width)
+                for first in range(0, len(rows), step):
+                    if parts and (space != current or size >= block_bytes):
+                        yield block(current, parts)
+                        parts, size = [], 0
+                    current = space
+                    parts.append(rows.iloc[first:first + step])
+                    size += len(parts[-1]) * width
+        if parts:
+            yield block(current, parts)
+
+    # Ranges end between different vectors, so all copies of one meet, and a full cell is dealt over tasks.
+    order = ["space", "cell", "key", "key2"]
+    return (members.repartitionByRange(*order).sortWithinPartitions(*order)
+            .mapInPandas(laid_out, "space string, block string, ids binary, n binary, cells binary, vectors binary"))
+
+
+class Block:
+    """The vectors of a block, each cell's in a row."""
+
+    def __init__(self, row: pd.Series, side: str, kind: type):
+        self.ids, self.n = (np.frombuffer(row[side + c], np.int64) for c in ("ids", "n"))
+        cells = np.frombuffer(row[side + "cells"], np.int32)
+        self.exact = unit(np.frombuffer(row[side + "vectors"], kind).reshape(len(cells), -1))
+        self.fast = self.exact.astype(np.float32)
+        self.links = np.zeros(len(cells), np.int64)
+        found, starts = np.unique(cells, return_index=True)
+        self.cells = [(c, np.arange(a, b)) for c, a, b in zip(found, starts, [*starts[1:], len(cells)])]
+
+
+def close_pairs(a: Block, b: Block, left: np.ndarray, right: np.ndarray,
+                min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of the given rows with at least that cosine, as two arrays of row numbers at a time.
+
+    Single precision decides where its error can't matter, double precision the rest.
     """
-    spread = members.select("id", "space", "n", "vector", F.posexplode("cells").alias("rank", "cell"))
-    sizes = (members.select("space", F.explode("cells").alias("cell")).groupBy("space", "cell").count()
-             .withColumn("parts", F.ceil(F.col("count") / cell_rows)).drop("count"))
-    parts = F.sequence(F.lit(0), F.col("parts").cast("int") - 1)
-    own = F.col("own")
-    asks = F.transform(parts, lambda j: F.struct(own.alias("i"), j.alias("j")))
-    listed = F.transform(parts, lambda i: F.struct(i.alias("i"), own.alias("j")))
-    dealt = (spread.join(sizes, ["space", "cell"])
-             .withColumn("own", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-             .withColumn("at", F.explode(F.when(F.col("rank") == 0, F.array_union(asks, listed)).otherwise(listed)))
-             .select("id", "n", "vector", ((F.col("rank") == 0) & (F.col("at.i") == own)).alias("asks"),
-                     (F.col("at.j") == own).alias("listed"),
-                     F.concat_ws(":", "cell", "at.i", "at.j", "space").alias("task")))
+    error = 1.2e-7 * (a.fast.shape[1] + 4)
+    step = max(1, MATRIX // max(len(right), 1))
+    listed = b.fast[right].T
+    for first in range(0, len(left) if len(right) else 0, step):
+        cosines = (a.fast[left[first:first + step]] @ listed).ravel()
+        near = np.flatnonzero(cosines >= min_cosine - error)
+        if not len(near):
+            continue
+        i, j = left[first + near // len(right)], right[near % len(right)]
+        hit = cosines[near] > min_cosine + error
+        unsure = np.flatnonzero(~hit)
+        for part in np.array_split(unsure, len(unsure) * a.exact.shape[1] // MATRIX + 1):
+            hit[part] = np.einsum("ij,ij->i", a.exact[i[part]], b.exact[j[part]]) >= min_cosine
+        other = hit & (a.ids[i] != b.ids[j])
+        yield i[other], j[other]
+
+
+def joined_blocks(a: Block, b: Block, pivots: np.ndarray | None, min_cosine: float) -> pd.DataFrame:
+    """Links between two blocks, or within one: counts per vector and a (node, root) forest."""
+    radius = np.sqrt(2 - 2 * min_cosine)
+    forest = pd.DataFrame({"node": [], "root": []}, dtype=np.int64)
+    for p, left in a.cells:
+        for q, right in b.cells:
+            if a is b and p > q:
+                continue
+            if p != q:
+                across = pivots[p] - pivots[q]
+                most = radius * np.linalg.norm(across) + ROUNDING
+                lean_left, lean_right = a.exact[left] @ across, b.exact[right] @ -across
+                left_near = left[lean_left + max(lean_right.min(), 0) <= most]
+                right_near = right[lean_right + max(lean_left.min(), 0) <= most]
+            else:
+                left_near, right_near = left, right
+            for i, j in close_pairs(a, b, left_near, right_near, min_cosine):
+                a.links += np.bincount(i, b.n[j], len(a.ids)).astype(np.int64)
+                if a is not b or p != q:  # within a cell every pair comes both ways
+                    b.links += np.bincount(j, a.n[i], len(b.ids)).astype(np.int64)
+                forest = local_roots(np.concatenate([forest["node"], a.ids[i]]), np.concatenate([forest["root"], b.ids[j]]))
+    counts = [pd.DataFrame({"node": x.ids, "root": x.ids, "links": x.links})[x.links > 0] for x in ([a] if a is b else [a, b])]
+    return pd.concat([forest.assign(links=0), *counts])
+
+
+def block_links(blocks: DataFrame, pivots: dict[str, np.ndarray], min_cosine: float, kind: type) -> DataFrame:
+    """Join every two blocks of a space, and each with itself: (node, root, links) rows."""
+    a, b = (blocks.select([F.col(c).alias(side + c) for c in blocks.columns]) for side in ("a_", "b_"))
+    # Tasks read the blocks of two partitions where they are stored, so that none is shuffled.
+    pairs = a.join(b.hint("shuffle_replicate_nl"),
+                   (F.col("a_space") == F.col("b_space")) & (F.col("a_block") <= F.col("b_block")))
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in whole_groups(batches, "task"):
-            for _, rows in batch.groupby("task", sort=False):
-                yield joined_cell(rows, min_cosine)
+        for batch in batches:
+            for _, row in batch.iterrows():
+                one = Block(row, "a_", kind)
+                two = one if row["a_block"] == row["b_block"] else Block(row, "b_", kind)
+                yield joined_blocks(one, two, pivots.get(row["a_space"]), min_cosine)
 
-    return (dealt.repartition("task").sortWithinPartitions("task")
-            .mapInPandas(join, "node long, root long, links long"))
+    return pairs.mapInPandas(join, "node long, root long, links long")
 
 
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                  label_col: str = "label", min_cosine: float = 0.98, cell_rows: int = 2000,
-                 max_pivots: int = 2000) -> DataFrame:
+                 max_pivots: int = 5000, block_bytes: int = 8_000_000) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``min_cosine``; group what is linked.
 
     Returns one row per input row: the id, ``n_links`` (vectors linked directly),
@@ -127,26 +199,24 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     vector = vectors[vector_col].cast("array<double>")
     usable = (F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
               & F.exists(vector, lambda x: x != 0))
+    single = vectors.schema[vector_col].dataType.simpleString() == "array<float>"
     rows = vectors.select(
-        vectors[id_col].alias("id"), vector.alias("vector"), F.xxhash64(vector).alias("key"),
-        F.xxhash64(F.lit(1), vector).alias("key2"),
+        vectors[id_col].alias("id"), (vectors[vector_col] if single else vector).alias("vector"),
+        F.xxhash64(vector).alias("key"), F.xxhash64(F.lit(1), vector).alias("key2"),
         F.when(F.coalesce(usable, F.lit(False)) & vectors[id_col].isNotNull(),
                F.concat(F.size(vector).cast("string"), F.lit(":"), vectors[label_col].cast("string"))).alias("space"))
-    keys = ["space", "key", "key2"]
-    classes = stored(rows.where("space IS NOT NULL").groupBy(*keys).agg(
-        F.min("id").alias("id"), F.count("*").alias("n"), F.first("vector").alias("vector")), "vector-classes")
-
-    radius = float(np.sqrt(2 - 2 * min_cosine))
-    pivots = choose_pivots(classes, cell_rows, max_pivots)
-    members = in_cells(classes.select("id", "space", "n", "vector"), pivots, radius)
-    links = stored(cell_links(members, min_cosine, cell_rows), "vector-links")
-    groups = connected_components(links.select("node", "root"), node="node", key="root").drop("group_size")
+    compared = rows.where("space IS NOT NULL")
+
+    pivots = choose_pivots(compared, cell_rows, max_pivots)
+    blocks = stored(in_blocks(in_cells(compared, pivots), block_bytes), "vector-blocks")
+    links = stored(block_links(blocks, pivots, min_cosine, np.float32 if single else np.float64), "vector-links")
+    groups = component_labels(links.select("node", "root"), node="node", key="root")
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
-    found = (classes.select(*keys, "n", F.col("id").alias("node")).join(counts, "node", "left")
-             .join(groups, "node", "left")
-             .select(*keys, (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+    found = (compared.groupBy(*KEYS).agg(F.min("id").alias("node"), F.count("*").alias("n"))
+             .join(counts, "node", "left").join(groups, "node", "left")
+             .select(*KEYS, (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
                      F.coalesce("group_id", "node").alias("component_id")))
     component = F.coalesce("component_id", "id")
-    return rows.select("id", *keys).join(found, keys, "left").select(
+    return rows.select("id", *KEYS).join(found, KEYS, "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))

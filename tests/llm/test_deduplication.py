@@ -10,7 +10,7 @@ import xxhash
 
 from regstream.llm.common import local_roots
 from regstream.llm.simhash import byte_masks, fingerprint, near_duplicates
-from regstream.llm.vector_join import near_vectors
+from regstream.llm.vector_join import in_blocks, in_cells, near_vectors, unit
 
 
 def plain_fingerprint(text: str) -> int:
@@ -117,3 +117,19 @@ def test_vectors_link_as_by_brute_force(spark, cell_rows):
         assert found[i]["component_id"] == expected[i]
         assert found[i]["kept"] == (expected[i] == i)
     assert near_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_are_stored_once_however_many_cells_and_blocks_there_are(spark):
+    random = np.random.default_rng(5)
+    vectors = random.normal(size=(300, 16))
+    vectors[200:] = vectors[:100] + random.normal(scale=0.03, size=(100, 16))
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)] + [(300, vectors[0].tolist(), 1)],
+                                  "vec_id long, embedding array<double>, label int")
+    rows = table.selectExpr("vec_id id", "embedding vector", "xxhash64(embedding) key", "xxhash64(1, embedding) key2", "'a' space")
+    blocks = in_blocks(in_cells(rows, {"a": unit(vectors[:40])}), block_bytes=2000).collect()
+    assert len(blocks) > 10
+    assert sorted(np.concatenate([np.frombuffer(b["ids"], np.int64) for b in blocks])) == list(range(300))
+
+    expected = near_vectors(table).collect()
+    assert sum(r["n_links"] > 0 for r in expected) > 100
+    assert sorted(near_vectors(table, cell_rows=10, block_bytes=2000).collect()) == sorted(expected)
