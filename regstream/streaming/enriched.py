@@ -31,9 +31,16 @@ def account_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.join(nationality_lookup(spark, data_dir), "nat", "left").drop("nat")
 
 
-def enrich(events: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add ``known_account`` and the account's attributes; events without an account stay."""
-    return (events.join(accounts.withColumn("known_account", F.lit(True)), "user_id", "left")
+def enrich(events: DataFrame, accounts: DataFrame, spread: int = 32) -> DataFrame:
+    """Add ``known_account`` and the account's attributes; events without an account stay.
+
+    Accounts are narrow and events are not, so each account is repeated ``spread`` times and
+    a user's events are dealt over as many keys: a heavy user, or all events without one,
+    fill no single task.
+    """
+    dealt = events.withColumn("_share", F.pmod(F.hash("event_id"), F.lit(spread)))
+    shares = F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_share")
+    return (dealt.join(accounts.select("*", F.lit(True).alias("known_account"), shares), ["user_id", "_share"], "left")
             .select(*events.columns, F.coalesce("known_account", F.lit(False)).alias("known_account"),
                     "account_created_at", "country", "region"))
 

@@ -14,7 +14,7 @@ from regstream.schemas import MESSAGE_ENVELOPE, RAW_EVENTS, TABLE_SCHEMAS
 from regstream.session import run_folder
 from regstream.streaming import events as es
 from regstream.streaming import registrations as rs
-from regstream.streaming.enriched import enrich_events_stream
+from regstream.streaming.enriched import enrich, enrich_events_stream
 from regstream.streaming.silence import silent_source_alerts
 
 
@@ -103,6 +103,24 @@ def test_enriched_table_follows_events_that_move_to_another_day(spark, deliverie
     assert last["count"] == 1
 
 
+def test_events_of_one_user_are_enriched_in_several_tasks(spark):
+    events = spark.range(1000).selectExpr("cast(id as string) event_id", "if(id < 900, 7L, null) user_id")
+    accounts = spark.sql("SELECT 7L user_id, timestamp'2024-01-01' account_created_at, 'France' country, 'Europe' region")
+    rows = enrich(events, accounts.hint("merge")).withColumn("task", F.spark_partition_id())
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        found = rows.groupBy("task", "known_account").count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in found if r["known_account"]) == 900
+    assert sum(r["count"] for r in found) == 1000
+    assert max(r["count"] for r in found) < 450
+
+
 def test_registrations_dated_in_the_future_make_no_other_late(spark, tmp_path):
     def sent(day: int, offset: int, id_: str | None, registered: str) -> tuple:
         # Made-up messages.
