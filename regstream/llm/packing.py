@@ -28,7 +28,7 @@ from regstream.operators.ordering import positions
 
 VOCABULARY = "word_bpe_49k.json"
 #: Bytes of text that are tokenised at once.
-RUN_BYTES = 16_000_000
+RUN_BYTES = 4_000_000
 #: A word and punctuation after it, which the vocabulary's own rules always part here.
 STEM = r"^((?s:.)*[a-z0-9])([^a-z0-9'\x{80}-\x{10FFFF}]+)$"
 SPACE = re.compile(r"[\x20\x09-\x0D]")
