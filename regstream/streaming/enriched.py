enrich_events_stream: reduce a batch to its latest deliveries once

Symptom: enrich_events_stream shuffled about 16 times as much as it read.
Evidence: The plan dealt all events by event id three times: to list the touched days, before the join with accounts, and again after it.
Fix: Touched days come from the event times alone, and a first batch isn't reduced a second time after the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 964 -> 997 s, shuffle 9.03 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 2.40 GB, longest task 12 -> 23 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 4395 -> 3424 s, shuffle 53.69 -> 26.90 GB, spill 0.00 -> 0.00 GB, read 11.89 -> 14.93 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 984 -> 798 s, shuffle 8.93 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 2.39 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 419 -> 369 MB.

@@ -81,21 +81,30 @@ class DayTable:
         self.spark.createDataFrame([(d, batch) for d in days], "day string, batch string") \
             .coalesce(1).write.mode("append").parquet(f"{self.path}/days")
 
-    def upsert(self, new: DataFrame, batch_id: int) -> None:
-        """Merge events into the table, the latest delivery winning, and replace the touched days."""
+    def upsert(self, deliveries: DataFrame, batch_id: int, complete: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge deliveries into the table, the latest of each event winning, and replace the touched days.
+
+        ``complete`` adds the columns that the table holds besides those of the deliveries.
+        """
         current, batch = self.read(), f"b{batch_id:012d}-{time.time_ns():020d}"
         day = self.day_name(F.col("event_day")).alias("day")
-        touched = new.select(day)
+        # Days of replaced deliveries count as touched too: so only event times are read, and nothing is shuffled.
+        touched = deliveries.select(day)
         if current is not None:
             # An event may move to another day: only ids and days are read to find where it was.
-            touched = touched.unionAll(current.join(new.select("event_id").distinct(), "event_id", "left_semi").select(day))
+            ids = deliveries.select("event_id").distinct()
+            touched = touched.unionAll(current.join(ids, "event_id", "left_semi").select(day))
         # One row per day reaches the driver.
         days = [r["day"] for r in touched.distinct().collect()]
         if not days:
             return
+        rows = self.winner(deliveries)
+        if complete is not None:
+            rows = complete(rows)
         if current is not None:
-            new = current.where(self.day_name(F.col("event_day")).isin(days)).select(*new.columns).unionByName(new)
-        self.replace(days, self.winner(new), batch, sort_by=["event_id"])
+            there = current.where(self.day_name(F.col("event_day")).isin(days)).select(*rows.columns)
+            rows = self.winner(there.unionByName(rows))
+        self.replace(days, rows, batch, sort_by=["event_id"])
 
 
 def enrich_events_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: str) -> DataFrame:
@@ -106,7 +115,7 @@ def enrich_events_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     raw = event_stream(spark, data_dir, **options)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(enrich(latest_events(shape_events(batch)), accounts), batch_id)
+        table.upsert(shape_events(batch), batch_id, lambda events: enrich(events, accounts))
 
     run(raw.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoint").foreachBatch(write))
     columns = enrich(shape_events(read_table(spark, data_dir, "user_events")), accounts)

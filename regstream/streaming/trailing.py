@@ -71,7 +71,7 @@ def active_users_trailing(spark: SparkSession, data_dir: str, out_dir: str | Non
     events, rolled = DayTable(spark, f"{out_dir}/events", latest_delivery), DayTable(spark, f"{out_dir}/rolled")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        events.upsert(latest_delivery(shape_events(batch).drop("event_data")), batch_id)
+        events.upsert(shape_events(batch).drop("event_data"), batch_id)
         refresh(events, rolled)
 
     run(event_stream(spark, data_dir, **options).writeStream

@@ -14,7 +14,7 @@ from regstream.schemas import MESSAGE_ENVELOPE, RAW_EVENTS, TABLE_SCHEMAS
 from regstream.session import run_folder
 from regstream.streaming import events as es
 from regstream.streaming import registrations as rs
-from regstream.streaming.enriched import enrich, enrich_events_stream
+from regstream.streaming.enriched import DayTable, enrich, enrich_events_stream
 from regstream.streaming.silence import silent_source_alerts
 
 
@@ -103,6 +103,31 @@ def test_enriched_table_follows_events_that_move_to_another_day(spark, deliverie
     assert last["count"] == 1
 
 
+def test_first_batch_meets_by_event_id_once(spark, tmp_path, monkeypatch):
+    june, day = 1_717_200_000_000, 86_400_000
+    # a is delivered again with another day and user in the same batch; c has neither user nor time.
+    data = batched_events(spark, tmp_path, [[("a", 1, "click", june, 1), ("a", 2, "click", june + day, 2), ("a", 2, "click", june + day, 2),
+                                             ("b", 1, "view", june + 3 * day, 1), ("c", None, "view", None, 1)]])
+    spark.createDataFrame([(1, "A", "B", None, None, "FR", dt.datetime(2024, 1, 1))], TABLE_SCHEMAS["user_accounts"]) \
+        .write.parquet(f"{data}/user_accounts.parquet")
+    spark.createDataFrame([("FR", "France", "Europe")], TABLE_SCHEMAS["nationality_codes"]).write.parquet(f"{data}/nationality_codes.parquet")
+    plans, replace = [], DayTable.replace
+
+    def noted(self, days, rows, *args, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        replace(self, days, rows, *args, **options)
+
+    monkeypatch.setattr(DayTable, "replace", noted)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # accounts as they join when there are many
+    try:
+        rows = enrich_events_stream(spark, data).select("event_id", "user_id", F.col("event_day").cast("string"), "country").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(map(tuple, rows)) == [("a", 2, "2024-06-02", None), ("b", 1, "2024-06-04", "France"), ("c", None, None, None)]
+    assert [plan.count("Exchange hashpartitioning(event_id") for plan in plans] == [1]
+
+
 def test_events_of_one_user_are_enriched_in_several_tasks(spark):
     events = spark.range(1000).selectExpr("cast(id as string) event_id", "if(id < 900, 7L, null) user_id")
     accounts = spark.sql("SELECT 7L user_id, timestamp'2024-01-01' account_created_at, 'France' country, 'Europe' region")
