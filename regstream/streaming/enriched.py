enrich_events_stream: repeat only heavy users' accounts for the join

Symptom: The join with accounts shuffled 3.2 million account rows for 100,000 accounts.
Evidence: Every account was repeated 32 times so that heavy users' events spread over tasks, though few users are heavy.
Fix: Only the 1000 most active users of a batch are spread; any other user has less than a thousandth of its events.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 964 -> 997 s, shuffle 9.03 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 2.40 GB, longest task 12 -> 23 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 4395 -> 3424 s, shuffle 53.69 -> 26.90 GB, spill 0.00 -> 0.00 GB, read 11.89 -> 14.93 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 984 -> 798 s, shuffle 8.93 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 2.39 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 419 -> 369 MB.

@@ -31,16 +31,32 @@ def account_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.join(nationality_lookup(spark, data_dir), "nat", "left").drop("nat")
 
 
-def enrich(events: DataFrame, accounts: DataFrame, spread: int = 32) -> DataFrame:
+def most_active_users(events: DataFrame, n: int = 1000) -> list[int]:
+    """The ``n`` users with the most events: any other user has less than one in ``n`` of them."""
+    counts = events.where(F.col("user_id").isNotNull()).groupBy("user_id").count()
+    return [r["user_id"] for r in counts.orderBy(F.desc("count"), "user_id").limit(n).collect()]
+
+
+def shares(heavy: list[int] | None, spread: int) -> Column:
+    """Into how many shares a user's events are dealt: ``spread`` for ``heavy`` users (all, if not given), else one."""
+    return F.lit(spread) if heavy is None else F.when(F.col("user_id").isin(heavy), spread).otherwise(1)
+
+
+def account_shares(accounts: DataFrame, heavy: list[int] | None, spread: int) -> DataFrame:
+    """Each account once for every share of its user's events."""
+    return accounts.select("*", F.explode(F.sequence(F.lit(0), shares(heavy, spread) - 1)).alias("_share"))
+
+
+def enrich(events: DataFrame, accounts: DataFrame, spread: int = 32, heavy: list[int] | None = None) -> DataFrame:
     """Add ``known_account`` and the account's attributes; events without an account stay.
 
-    Accounts are narrow and events are not, so each account is repeated ``spread`` times and
-    a user's events are dealt over as many keys: a heavy user, or all events without one,
-    fill no single task.
+    Heavy users' events are dealt over ``spread`` keys, and only their accounts are repeated
+    as often: a heavy user, or all events without one, fill no single task.
     """
-    dealt = events.withColumn("_share", F.pmod(F.hash("event_id"), F.lit(spread)))
-    shares = F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_share")
-    return (dealt.join(accounts.select("*", F.lit(True).alias("known_account"), shares), ["user_id", "_share"], "left")
+    dealt_over = F.when(F.col("user_id").isNull(), spread).otherwise(shares(heavy, spread))
+    dealt = events.withColumn("_share", F.pmod(F.hash("event_id"), dealt_over))
+    known = account_shares(accounts, heavy, spread).withColumn("known_account", F.lit(True))
+    return (dealt.join(known, ["user_id", "_share"], "left")
             .select(*events.columns, F.coalesce("known_account", F.lit(False)).alias("known_account"),
                     "account_created_at", "country", "region"))
 
@@ -115,7 +131,9 @@ def enrich_events_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     raw = event_stream(spark, data_dir, **options)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(shape_events(batch), batch_id, lambda events: enrich(events, accounts))
+        deliveries = shape_events(batch)
+        heavy = most_active_users(deliveries)
+        table.upsert(deliveries, batch_id, lambda events: enrich(events, accounts, heavy=heavy))
 
     run(raw.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoint").foreachBatch(write))
     columns = enrich(shape_events(read_table(spark, data_dir, "user_events")), accounts)

@@ -14,7 +14,7 @@ from regstream.schemas import MESSAGE_ENVELOPE, RAW_EVENTS, TABLE_SCHEMAS
 from regstream.session import run_folder
 from regstream.streaming import events as es
 from regstream.streaming import registrations as rs
-from regstream.streaming.enriched import DayTable, enrich, enrich_events_stream
+from regstream.streaming.enriched import DayTable, account_shares, enrich, enrich_events_stream, most_active_users
 from regstream.streaming.silence import silent_source_alerts
 
 
@@ -146,6 +146,18 @@ def test_events_of_one_user_are_enriched_in_several_tasks(spark):
     assert max(r["count"] for r in found) < 450
 
 
+def test_only_accounts_of_heavy_users_are_repeated(spark):
+    users = [7] * 50 + [8, 8, 9, None, None, None]
+    events = spark.createDataFrame([(str(i), user) for i, user in enumerate(users)], "event_id string, user_id long")
+    accounts = spark.sql("SELECT id user_id, timestamp'2024-01-01' account_created_at, 'France' country, 'Europe' region FROM range(9)")
+    heavy = most_active_users(events, n=1)
+    assert heavy == [7]
+    assert account_shares(accounts, heavy, spread=32).count() == 8 + 32
+    for some in (heavy, [], None):
+        rows = enrich(events, accounts, heavy=some).groupBy("user_id", "known_account", "country").count().collect()
+        assert {tuple(r) for r in rows} == {(7, True, "France", 50), (8, True, "France", 2), (9, False, None, 1), (None, False, None, 3)}
+
+
 def test_registrations_dated_in_the_future_make_no_other_late(spark, tmp_path):
     def sent(day: int, offset: int, id_: str | None, registered: str) -> tuple:
         # Made-up messages.
