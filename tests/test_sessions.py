@@ -6,8 +6,11 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from regstream.operators.events import sessionize
+from regstream.plans.activity import event_table, page_transitions
+from regstream.schemas import RAW_EVENTS
 
 GAP_MS = 30 * 60 * 1000
 
@@ -78,3 +81,32 @@ def test_salted_first_event_after_matches_brute_force(spark):
         if t >= since:
             expect[u] = min(expect.get(u, t), t)
     assert {u: int(v.timestamp()) for u, v in got.items()} == expect
+
+
+def test_page_moves_follow_the_winning_deliveries_and_shuffle_views_once(spark, tmp_path):
+    minute, day = 60_000, dt.datetime(2024, 6, 1)
+
+    def event(id_: str, minutes: int | None, page: str | None, user: int | None = 1, kind: str | None = " Page_View", **more: str) -> tuple:
+        return id_, user, kind, more | {"page": page} if page else None, minutes and 1_717_200_000_000 + minutes * minute, day
+
+    rows = [event("a", 1, "/"), event("b", 2, "/x"), event("b", 2, "/x"), event("c", 2, "/x"),
+            # Deliveries that differ in their payload alone: the greater entries win, by device before page.
+            event("d", 3, "/z", device="ios"), event("d", 3, "/y", device="web"),
+            # Other events have no page to show, but keep the session open until the next view.
+            event("e", 30, "/no", kind="click"), event("f", 55, "/x"), event("g", 90, "/late"),
+            event("h", 5, None), event("i", 5, "/no", user=None), event("j", None, "/no"), event("k", 5, "/no", kind=None)]
+    spark.createDataFrame(rows, RAW_EVENTS).write.parquet(f"{tmp_path}/user_events.parquet")
+    moves = page_transitions(spark, str(tmp_path))
+    found = {tuple(r) for r in moves.collect()}
+    assert found == {(None, "/", 1, 1), ("/", "/x", 1, 1), ("/x", "/x", 1, 1), ("/x", "/y", 1, 1), ("/y", "/x", 1, 1), ("/x", None, 1, 1),
+                     (None, "/late", 1, 1), ("/late", None, 1, 1)}
+    final, _, _ = moves._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")
+    assert final.count("Scan ExistingRDD") == 2  # once for the views, once for the sessions
+
+
+def test_payload_of_one_type_is_that_of_the_event_table(spark, sf0001):
+    whole = event_table(spark, sf0001, "page")
+    views = event_table(spark, sf0001, "page", of_type="page_view")
+    expected = whole.withColumn("page", F.when(F.col("event_type") == "page_view", F.col("page")))
+    assert views.count() == whole.count()
+    assert views.exceptAll(expected.select(views.columns)).count() == 0
