@@ -26,10 +26,14 @@ def stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "created_users").select(*STORED_COLUMNS)
 
 
-def upsert_stored_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored log collapsed to one row per message identity, the last write winning."""
+def upsert_stored_users(spark: SparkSession, data_dir: str, after: Column | None = None) -> DataFrame:
+    """The stored log collapsed to one row per message identity, the last write winning.
+
+    With ``after`` only messages whose last write is later are returned, and older writes aren't shuffled.
+    """
     use_utc(spark)
-    return storage.upsert_by_key(stored(spark, data_dir))
+    writes = stored(spark, data_dir)
+    return storage.upsert_by_key(writes if after is None else writes.where(F.col("created_at") > after))
 
 
 def scan_live_users(spark: SparkSession, data_dir: str,
@@ -40,8 +44,9 @@ def scan_live_users(spark: SparkSession, data_dir: str,
     A later write of a message replaces the earlier one and restarts its lifetime.
     """
     use_utc(spark)
-    return storage.expire_by_ttl(upsert_stored_users(spark, data_dir), as_of, ttl_seconds,
-                                 hide_future=True)
+    # Expired writes replace no live one, so they are left out before the shuffle.
+    latest = upsert_stored_users(spark, data_dir, after=F.lit(as_of) - F.make_dt_interval(secs=F.lit(ttl_seconds)))
+    return storage.expire_by_ttl(latest, as_of, ttl_seconds, hide_future=True)
 
 
 def purge_expired_rows(spark: SparkSession, data_dir: str,

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from regstream.operators import storage
-from regstream.plans import activity, stored
+from regstream.operators.events import load_user_events
+from regstream.plans import activity, adhoc, stored
+from regstream.schemas import STORED_USERS, TABLE_SCHEMAS
 from regstream.session import run_folder
 
 UTC = dt.timezone.utc
@@ -114,3 +116,33 @@ def test_upsert_with_a_hot_key_holding_a_third_of_rows(spark):
     out = storage.upsert_by_key(df)
     assert out.count() == 40_001
     assert out.where("partition = 0").select("v").first()[0] == 20
+
+
+def test_live_tables_show_latest_rows_and_shuffle_no_expired_ones(spark, tmp_path):
+    now = dt.datetime(2024, 5, 31)
+
+    def write(offset: int, hours_ago: float, email: str | None) -> tuple:
+        values = {"email": email, "created_at": now - dt.timedelta(hours=hours_ago), "year": "2024", "month": "05", "day": "30",
+                  "topic": "t", "partition": 0, "offset": offset}
+        return tuple(values.get(c) for c in STORED_USERS.names)
+
+    users = [write(0, 48, "a@x"), write(0, 2.5, " A@x"), write(0, 2.5, " A@x"),  # written again before it expired
+             write(1, 2.5, "b@x"), write(2, 2.5, None), write(3, 23.9, "a@x"),
+             write(4, 24, "a@x"),  # expired just now
+             write(5, 3, "a@x"), write(5, -1, "a@x")]  # its latest write lies ahead
+    accounts = [(1, "A", "A", "a@X ", None, None, now), (2, "A", "A", "a@x", None, None, now), (3, "B", "B", "b@x", None, None, now)]
+    # The event moves from user 3 to user 1 with its second delivery.
+    events = [("e", 3, "click", {"page": "/"}, 0, now), ("e", 1, "click", {"page": "/"}, 0, now + dt.timedelta(hours=1))]
+    for name, rows in {"created_users": users, "user_accounts": accounts, "user_events": events}.items():
+        spark.createDataFrame(rows, TABLE_SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = adhoc.live_tables_sql(spark, str(tmp_path)).collect()
+    assert {(r["hour"].day, r["hour"].hour, *tuple(r)[1:]) for r in found} == {(30, 21, 3, 2, 1), (30, 0, 1, 1, 1)}
+    plan = stored.scan_live_users(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(created_at" in plan
+
+
+def test_event_day_is_derived_after_the_shuffle(spark, sf0001):
+    events = load_user_events(activity.raw_events(spark, sf0001))
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    assert "event_day" not in plan.partition("Exchange hashpartitioning(event_id")[2]
+    assert events.where("NOT event_day <=> to_date(timestamp_millis(timestamp))").count() == 0
